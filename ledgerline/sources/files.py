@@ -60,14 +60,16 @@ def scan_lookback(df: DataFrame, logical_date: _dt.date, days: int = 1, date_col
 
 
 def scan_dated_prefix(spark: SparkSession, root: str, logical_date: _dt.date,
-                      date_col: str | None = None) -> DataFrame:
+                      date_col: str | None = None, folder: str = "{date}") -> DataFrame:
     """Parquet stored under ``<root>/<YYYY-MM-DD>/``; any Hadoop URI works as root.
 
-    With ``date_col`` the folder's date is added back as a DATE column when
-    the files lack it.
+    ``folder`` names the dated folder (``"{date}"``, or ``"dt={date}"`` for a
+    Hive-style layout).  Only that folder is listed and read.  With
+    ``date_col`` the folder's date is added back as a DATE column when the
+    files lack it.
     """
     day = logical_date.isoformat() if isinstance(logical_date, _dt.date) else str(logical_date)
-    df = spark.read.parquet(f"{root.rstrip('/')}/{day}")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{folder.format(date=day)}")
     if date_col and date_col not in df.columns:
         df = df.withColumn(date_col, F.lit(day).cast("date"))
     return df

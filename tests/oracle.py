@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import decimal
 import math
+import os
 import re
 
 import duckdb
@@ -17,6 +18,8 @@ def duck_rows(sql: str, root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in sorted(set(_TABLE.findall(sql))):
+        if not os.path.exists(f"{root}/{name}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
