@@ -58,6 +58,11 @@ def event_category(event_type: Column | str, categories=EVENT_CATEGORIES,
     return expr.otherwise(F.lit(default))
 
 
+def strip_space(text: Column | str) -> Column:
+    """Text without leading and trailing white space of any kind (tabs and line breaks too)."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def json_is_valid(text: Column | str) -> Column:
     """True when the text is exactly one JSON value with nothing after it.
 
@@ -73,7 +78,7 @@ def json_is_valid(text: Column | str) -> Column:
 def json_object_is_valid(text: Column | str) -> Column:
     """True when the text is one JSON object without repeated keys or trailing text."""
     text = _col(text)
-    trimmed = F.trim(text)
+    trimmed = strip_space(text)
     return (json_is_valid(text)
             & F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
             & F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)))

@@ -189,3 +189,28 @@ def publish_messages(messages: DataFrame, bootstrap_servers: str, topic: str) ->
 def encode_messages_query(spark: SparkSession, root: str, logical_date: _dt.date = DEFAULT_DAY) -> DataFrame:
     raw = scan_dated(read_table(spark, root, "raw_events"), as_date(logical_date), "event_date")
     return encode_messages(raw.select(*RAW_EVENT_COLUMNS))
+
+
+# ------------------------------------------------------- statements of intent
+# The same results in plain SQL, without the run instant.
+
+DAILY_BATCH_KEYS_SQL = """
+SELECT DISTINCT event_id FROM raw_events WHERE event_date = DATE '2025-02-14'
+"""
+
+CLEANSE_ROWS_SQL = """
+SELECT event_id, COALESCE(event_type, 'unknown') AS event_type,
+       COALESCE(source_system, 'unknown') AS source_system, event_timestamp, raw_payload, event_date,
+       is_processed, created_at, DATE '2025-02-14' AS batch_date, '1.0.0' AS pipeline_version
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_timestamp ASC NULLS LAST,
+                                   created_at ASC NULLS LAST, raw_payload ASC NULLS LAST) AS rn
+      FROM raw_events WHERE event_date = DATE '2025-02-14')
+WHERE rn = 1
+"""
+
+BACKFILL_KEYS_SQL = """
+SELECT DISTINCT event_id, event_date AS batch_date
+FROM raw_events
+WHERE event_date BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'
+  AND event_date NOT IN (SELECT holiday_date FROM holiday_calendar WHERE calendar_key = 'IN')
+"""

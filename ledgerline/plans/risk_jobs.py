@@ -252,3 +252,105 @@ def archive_old_rows_query(spark: SparkSession, root: str, as_of: _dt.date = _dt
 
 
 ARCHIVE_OLD_ROWS_SQL = "SELECT * FROM risk_history WHERE processDate < DATE '2025-01-15'"
+
+
+# ------------------------------------------------------- statements of intent
+# The same results in plain SQL, without the run instant.
+
+_PLAIN_NUMBER = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+
+CAST_NUMERIC_SQL = f"""
+SELECT feed_date, customer_lpid, cust_card_tokens,
+       CASE WHEN regexp_full_match(trim(risk_score), {_PLAIN_NUMBER})
+            THEN TRY_CAST(trim(risk_score) AS DECIMAL(10,2)) END AS risk_score,
+       risk_trigger_date, risk_indicator,
+       CASE WHEN regexp_full_match(trim(transaction_amount), {_PLAIN_NUMBER})
+            THEN TRY_CAST(trim(transaction_amount) AS DECIMAL(15,2)) END AS transaction_amount,
+       transaction_date, merchant_category, created_at
+FROM risk_feed
+"""
+
+_CONFORMED_FEED = f"""
+  SELECT customer_lpid AS customerLpid, cust_card_tokens AS custcardTokens,
+         CASE WHEN regexp_full_match(trim(risk_score), {_PLAIN_NUMBER})
+              THEN TRY_CAST(trim(risk_score) AS DECIMAL(10,2)) END AS riskScore,
+         CASE WHEN regexp_full_match(risk_trigger_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN TRY_CAST(risk_trigger_date AS TIMESTAMP)
+              WHEN regexp_full_match(risk_trigger_date,
+                                     '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?Z')
+                THEN TRY_CAST(replace(replace(risk_trigger_date, 'T', ' '), 'Z', '') AS TIMESTAMP) END
+           AS riskTriggerDate,
+         upper(risk_indicator) AS riskIndicator,
+         CASE WHEN regexp_full_match(trim(transaction_amount), {_PLAIN_NUMBER})
+              THEN TRY_CAST(trim(transaction_amount) AS DECIMAL(15,2)) END AS transactionAmount,
+         CASE WHEN regexp_full_match(transaction_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(transaction_date AS DATE) END AS transactionDate,
+         merchant_category AS merchantCategory, created_at AS createdAt
+  FROM risk_feed WHERE feed_date = DATE '2025-02-14'
+"""
+
+_SURVIVORS = """
+  SELECT *, row_number() OVER (PARTITION BY customerLpid, transactionDate
+                               ORDER BY riskTriggerDate DESC NULLS LAST, riskScore DESC NULLS LAST,
+                                        riskIndicator DESC NULLS LAST) AS rn
+  FROM conformed
+"""
+
+RISK_TRIGGER_ROWS_SQL = f"""
+WITH conformed AS ({_CONFORMED_FEED}),
+ranked AS ({_SURVIVORS})
+SELECT customerLpid, custcardTokens, COALESCE(riskScore, 0)::DECIMAL(10,2) AS riskScore, riskTriggerDate,
+       COALESCE(riskIndicator, 'UNKNOWN') AS riskIndicator,
+       COALESCE(transactionAmount, 0)::DECIMAL(15,2) AS transactionAmount, transactionDate,
+       COALESCE(merchantCategory, 'OTHER') AS merchantCategory, createdAt,
+       DATE '2025-02-14' AS processDate, '1.0' AS pipelineVersion, 'VALIDATED' AS dataQuality
+FROM ranked WHERE rn = 1
+"""
+
+RISK_DAILY_ROWS_SQL = """
+WITH conformed AS (
+  SELECT c.customer_lpid AS customerLpid, c.card_token AS custcardTokens, t.risk_score AS riskScore,
+         t.risk_trigger_date AS riskTriggerDate,
+         CASE WHEN t.risk_score >= 75 THEN 'HIGH' WHEN t.risk_score >= 50 THEN 'MEDIUM'
+              WHEN t.risk_score >= 25 THEN 'LOW' ELSE 'UNKNOWN' END AS riskIndicator,
+         p.transaction_amount AS transactionAmount,
+         CAST(timezone('UTC', p.transaction_date) AS DATE) AS transactionDate,
+         m.merchant_category AS merchantCategory
+  FROM risk_triggers t
+  JOIN cardholders c ON t.customer_id = c.customer_id
+  JOIN payments p ON t.transaction_id = p.transaction_id
+  LEFT JOIN merchants m ON p.merchant_id = m.merchant_id
+  WHERE t.risk_trigger_date >= TIMESTAMPTZ '2025-02-14 00:00:00+00'
+    AND t.risk_trigger_date < TIMESTAMPTZ '2025-02-15 00:00:00+00'
+    AND t.risk_score > 10 AND c.is_active
+    AND p.transaction_status IS NOT NULL AND p.transaction_status NOT IN ('CANCELLED', 'FAILED')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customerLpid, transactionDate
+                               ORDER BY riskTriggerDate DESC NULLS LAST, riskScore DESC NULLS LAST,
+                                        riskIndicator DESC NULLS LAST) AS rn
+  FROM conformed)
+SELECT customerLpid, custcardTokens, COALESCE(riskScore, 0)::DECIMAL(10,2) AS riskScore, riskTriggerDate,
+       COALESCE(riskIndicator, 'UNKNOWN') AS riskIndicator,
+       COALESCE(transactionAmount, 0)::DECIMAL(15,2) AS transactionAmount, transactionDate,
+       COALESCE(merchantCategory, 'OTHER') AS merchantCategory,
+       DATE '2025-02-14' AS processDate, '1.0' AS pipelineVersion, 'VALIDATED' AS dataQuality
+FROM ranked WHERE rn = 1
+"""
+
+RISK_CHANGES_SQL = f"""
+WITH conformed AS ({_CONFORMED_FEED}),
+ranked AS ({_SURVIVORS}),
+new AS (
+  SELECT customerLpid, transactionDate, COALESCE(riskScore, 0)::DECIMAL(10,2) AS riskScore,
+         COALESCE(riskIndicator, 'UNKNOWN') AS riskIndicator
+  FROM ranked WHERE rn = 1),
+old AS (
+  SELECT customerLpid, transactionDate, riskScore, riskIndicator FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerLpid, transactionDate
+                                 ORDER BY processedAt DESC NULLS LAST, id DESC) AS rn
+    FROM risk_history) WHERE rn = 1)
+SELECT o.customerLpid, o.transactionDate, o.riskScore AS old_risk_score, n.riskScore AS new_risk_score,
+       o.riskIndicator AS old_risk_indicator, n.riskIndicator AS new_risk_indicator
+FROM old o JOIN new n ON o.customerLpid = n.customerLpid AND o.transactionDate = n.transactionDate
+WHERE o.riskScore IS DISTINCT FROM n.riskScore OR o.riskIndicator IS DISTINCT FROM n.riskIndicator
+"""

@@ -172,3 +172,27 @@ def job_staged_elt_query(spark: SparkSession, root: str, logical_date: _dt.date
     out = work_folder(spark, "staged_elt")
     state = staged_load(spark, read_table(spark, root, "raw_events"), None, logical_date, out, now)
     return state.target
+
+
+# The target rows of one load from empty tables, in plain SQL, without the run instant.
+STAGED_TARGET_ROWS_SQL = """
+WITH s AS (
+  SELECT * FROM raw_events
+  WHERE event_date = DATE '2025-02-14' AND is_processed = false
+    AND event_id IS NOT NULL AND event_type IS NOT NULL AND event_timestamp IS NOT NULL),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id
+                               ORDER BY event_timestamp DESC, raw_payload DESC NULLS LAST) AS rn
+  FROM s)
+SELECT event_id, event_type,
+       CASE WHEN event_type IN ('login', 'logout', 'register') THEN 'auth'
+            WHEN event_type IN ('purchase', 'refund', 'cart_add') THEN 'commerce'
+            WHEN event_type IN ('page_view', 'click', 'search') THEN 'engagement'
+            ELSE 'other' END AS event_category,
+       source_system, event_timestamp, CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date,
+       raw_payload AS payload_json,
+       COALESCE(list_has_any(try(json_keys(raw_payload)), ['email', 'phone', 'ssn']), false) AS is_pii,
+       DATE '2025-02-14' AS batch_date
+FROM d
+WHERE rn = 1 AND (raw_payload IS NULL OR COALESCE(try(json_valid(raw_payload)), false))
+"""
