@@ -58,13 +58,13 @@ def decoded_events(checked: DataFrame) -> DataFrame:
     d = F.col("__data")
     return checked.where(F.col("__error").isNull()).select(
         F.col("key").cast("string").alias("kafka_key"),
-        F.col("timestamp").alias("kafka_ts"),
+        F.col("timestamp").alias("kafka_ts", metadata={}),
         F.variant_get(d.getField("event_id"), "$", "string").alias("event_id"),
         d.getField("event_type").alias("event_type"),
         d.getField("source_system").alias("source_system"),
         d.getField("timestamp_ms").alias("timestamp_ms"),
         d.getField("payload").alias("payload"),
-        F.col("__event_ts").alias("event_ts"),
+        F.col("__event_ts").alias("event_ts", metadata={}),
         F.col("topic"), F.col("partition"), F.col("offset"))
 
 
