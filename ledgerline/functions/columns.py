@@ -59,8 +59,8 @@ def event_category(event_type: Column | str, categories=EVENT_CATEGORIES,
 
 
 def strip_space(text: Column | str) -> Column:
-    """Text without leading and trailing white space of any kind (tabs and line breaks too)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    """Text without leading and trailing white space (spaces, tabs, line and form feeds)."""
+    return F.btrim(_col(text), F.lit(" \t\n\r\x0b\x0c"))
 
 
 def json_is_valid(text: Column | str) -> Column:

@@ -226,6 +226,33 @@ def cache_named(df: DataFrame, name: str, registry: dict[str, DataFrame]) -> Dat
     return cached
 
 
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy row-wise work (JSON parsing) at least one task per core.
+
+    A small input can arrive as a single file split, which would parse on
+    one core; it is then spread round-robin.  Inputs already split into at
+    least that many partitions, as any large table is, pass unchanged, so
+    no shuffle is added at scale.  Streams pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def select_where(df: DataFrame, condition: Column, columns: Iterable[Column | str]) -> DataFrame:
+    """Project ``columns`` of the rows where ``condition`` holds, evaluating each column once.
+
+    A plain ``where`` after a projection is pushed below it by the
+    optimizer, which then evaluates parse-heavy columns (JSON, variants)
+    once in the filter and again in the projection.  Emitting the selected
+    row from a generator keeps the filter above the projection: rows that
+    fail produce an empty array and no output row.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.array_compact(F.array(F.when(condition, F.struct(*cols))))))
+
+
 def union_all(frames: Iterable[DataFrame], by_name: bool = True) -> DataFrame:
     """Bag union of several frames, by column name (default) or by position."""
     frames = list(frames)

@@ -9,6 +9,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.columns import event_category, flag_pii, json_is_valid, risk_band
+from ledgerline.operators.transforms import spread_rows
 from ledgerline.plans.quality import duplicate_key_check, orphan_check, quality_gate
 from ledgerline.plans.risk_jobs import risk_trigger_extract
 from ledgerline.session import as_date
@@ -61,7 +62,7 @@ LIMIT 1000000
 
 def event_category_query(spark: SparkSession, root: str) -> DataFrame:
     """Raw events with their category and whether a valid payload names personal data at top level."""
-    raw = read_table(spark, root, "raw_events")
+    raw = spread_rows(read_table(spark, root, "raw_events"))
     return raw.select("event_id", "event_type", event_category("event_type").alias("event_category"),
                       (json_is_valid("raw_payload") & flag_pii("raw_payload")).alias("is_pii"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import epoch_millis_to_timestamp, json_object_is_valid
+from ledgerline.operators.transforms import select_where, spread_rows
 
 # Fields of a raw event message value.
 EVENT_SCHEMA = ("event_id variant, event_type string, source_system string, timestamp_ms string, "
@@ -39,24 +40,33 @@ def _text(value: Column) -> Column:
 
 def decode_check(messages: DataFrame) -> DataFrame:
     """Add ``__text``, ``__data`` (parsed value), ``__event_ts`` and ``__error`` (null when decodable)."""
-    text = _text(F.col("value"))
-    utf8 = F.is_valid_utf8(text)
-    one_object = json_object_is_valid(text)
-    with_text = messages.withColumn("__text", text)
-    parsed = with_text.withColumn("__data", F.when(utf8 & one_object, F.from_json(F.col("__text"), EVENT_SCHEMA)))
-    parsed = parsed.withColumn("__event_ts", epoch_millis_to_timestamp(F.col("__data.timestamp_ms")))
+    # Each check is its own column and later steps refer to it, so the
+    # optimizer evaluates every parse once per message.
+    with_text = spread_rows(messages).withColumn("__text", _text(F.col("value")))
+    flags = with_text.withColumns({"__utf8": F.coalesce(F.is_valid_utf8(F.col("__text")), F.lit(False)),
+                                   "__object": json_object_is_valid(F.col("__text"))})
+    parsed = flags.withColumn("__data", F.when(F.col("__utf8") & F.col("__object"),
+                                               F.from_json(F.col("__text"), EVENT_SCHEMA)))
     id_type = F.schema_of_variant(F.col("__data.event_id"))
     error = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty or null value"))
-             .when(~utf8, F.lit("value is not valid UTF-8"))
-             .when(~one_object, F.lit("value is not a single JSON object (malformed, repeated key or trailing text)"))
+             .when(~F.col("__utf8"), F.lit("value is not valid UTF-8"))
+             .when(~F.col("__object"),
+                   F.lit("value is not a single JSON object (malformed, repeated key or trailing text)"))
              .when(F.coalesce(id_type, F.lit("VOID")) != F.lit("STRING"), F.lit("event_id missing or not a string")))
-    return parsed.withColumn("__error", error)
+    return parsed.withColumns({"__event_ts": epoch_millis_to_timestamp(F.col("__data.timestamp_ms")),
+                               "__error": error})
+
 
+def decoded_events(checked: DataFrame, keep_event_time: bool = False) -> DataFrame:
+    """Decodable messages as event rows: key text, broker time, fields, payload map, event time.
 
-def decoded_events(checked: DataFrame) -> DataFrame:
-    """Decodable messages as event rows: key text, broker time, fields, payload map, event time."""
+    ``keep_event_time`` keeps the watermark on ``event_ts`` for a later
+    stateful step; use it only after a stateful step, where the filter is
+    not pushed back into the parsing.  Otherwise the rows are selected
+    with ``select_where`` so each message is parsed once.
+    """
     d = F.col("__data")
-    return checked.where(F.col("__error").isNull()).select(
+    cols = [
         F.col("key").cast("string").alias("kafka_key"),
         F.col("timestamp").alias("kafka_ts", metadata={}),
         F.variant_get(d.getField("event_id"), "$", "string").alias("event_id"),
@@ -64,8 +74,12 @@ def decoded_events(checked: DataFrame) -> DataFrame:
         d.getField("source_system").alias("source_system"),
         d.getField("timestamp_ms").alias("timestamp_ms"),
         d.getField("payload").alias("payload"),
-        F.col("__event_ts").alias("event_ts", metadata={}),
-        F.col("topic"), F.col("partition"), F.col("offset"))
+        F.col("__event_ts").alias("event_ts") if keep_event_time else F.col("__event_ts").alias("event_ts", metadata={}),
+        F.col("topic"), F.col("partition"), F.col("offset"),
+    ]
+    if keep_event_time:
+        return checked.where(F.col("__error").isNull()).select(*cols)
+    return select_where(checked, F.col("__error").isNull(), cols)
 
 
 def dead_letters(checked: DataFrame, dead_lettered_at: Column | None = None) -> DataFrame:
@@ -73,13 +87,13 @@ def dead_letters(checked: DataFrame, dead_lettered_at: Column | None = None) ->
     when = dead_lettered_at if dead_lettered_at is not None else F.current_timestamp()
     value = F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit(None).cast("string")) \
         .otherwise(F.make_valid_utf8(F.col("__text")))
-    return checked.where(F.col("__error").isNotNull()).select(
+    return select_where(checked, F.col("__error").isNotNull(), [
         F.col("topic").alias("original_topic"),
         F.col("partition").alias("original_partition"),
         F.col("offset").alias("original_offset"),
         value.alias("original_value"),
         F.col("__error").alias("error"),
-        F.unix_millis(when).alias("timestamp_ms"))
+        F.unix_millis(when).alias("timestamp_ms")])
 
 
 def validate_topic_fields(messages: DataFrame, registry: dict[str, list[str]] = TOPIC_FIELDS) -> DataFrame:
@@ -94,7 +108,7 @@ def validate_topic_fields(messages: DataFrame, registry: dict[str, list[str]] =
     text = _text(F.col("value"))
     is_object = F.is_valid_utf8(text) & json_object_is_valid(text)
     keys = F.json_object_keys(text)
-    j = messages.join(reg, F.col("topic") == F.col("__topic"), "left")
+    j = spread_rows(messages).join(reg, F.col("topic") == F.col("__topic"), "left")
     missing = F.array_sort(F.array_except(F.coalesce(F.col("__fields"), F.array().cast("array<string>")),
                                           F.coalesce(keys, F.array().cast("array<string>"))))
     ok = F.coalesce(is_object, F.lit(False))

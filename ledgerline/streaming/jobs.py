@@ -215,7 +215,7 @@ def configured_streams(messages: DataFrame, lateness: str = LATENESS):
     only allowed types are counted and stored.
     """
     deduped = drop_redeliveries(checked_topic(messages), lateness, time_col="__event_ts")
-    events = decoded_events(deduped)
+    events = decoded_events(deduped, keep_event_time=True)
     complete = F.lit(True)
     for c in REQUIRED_FIELDS:
         complete = complete & F.col(c).isNotNull()
