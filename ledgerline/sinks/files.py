@@ -20,12 +20,12 @@ log = logging.getLogger(__name__)
 FILE_FORMATS = ("parquet", "json", "csv", "orc", "text", "delta")
 
 # CSV options that keep text exact in both directions: white space is not
-# trimmed, null is an empty field and the empty string is a quoted "".
+# trimmed and quotes inside values are doubled.  Spark writes null as an
+# empty field and the empty string as a quoted "", and reads them back apart.
 CSV_EXACT = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
     "escape": '"',
 }
 
@@ -66,11 +66,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", delimiter: str
 
 def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str | None = None,
                    delimiter: str = ",") -> DataFrame:
-    """Read back what ``write_csv`` wrote, text unchanged."""
-    reader = spark.read.options(**CSV_EXACT).option("sep", delimiter).option("multiLine", "true")
+    """Read back what ``write_csv`` wrote, text unchanged.
+
+    An empty field is null and a quoted ``""`` is the empty string: the
+    reader tags quoted empty values with a control character, which is
+    then turned back into the empty string.
+    """
+    reader = (spark.read.options(**CSV_EXACT).option("sep", delimiter).option("multiLine", "true")
+              .option("emptyValue", _EMPTY_TAG))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_TAG, F.lit("")).otherwise(F.col(c))
+                           for c, t in df.dtypes if t == "string"})
+
+
+_EMPTY_TAG = "\x01"
 
 
 def fixed_width_line(columns: Sequence[tuple[str, int]]):

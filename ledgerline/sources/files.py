@@ -115,6 +115,37 @@ def scan_jsonl_dir(spark: SparkSession, directory: str, mode: str = "FAILFAST",
     return scan_jsonl(spark, directory, mode=mode, schema=schema, glob="*.jsonl")
 
 
+def _regex_escape(text: str) -> str:
+    special = set(r"\.^$|?*+()[]{}")
+    return "".join("\\" + ch if ch in special else ch for ch in text)
+
+
+def number_lines(files: DataFrame, directory: str) -> DataFrame:
+    """Whole-file text rows ``(path, value)`` as ``(file_name, line_no, line)``.
+
+    ``file_name`` is the path relative to ``directory``; lines are numbered
+    from 1; a trailing carriage return is dropped from each line.
+    """
+    prefix = directory.rstrip("/") + "/"
+    plain = prefix.replace("file://", "").replace("file:", "")
+    rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:(//)?", ""), "^" + _regex_escape(plain), "")
+    lines = files.select(rel.alias("file_name"), F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
+                        F.regexp_replace("line", "\r$", "").alias("line"))
+
+
+def read_jsonl_lines(spark: SparkSession, directory: str, glob: str = "*.jsonl") -> DataFrame:
+    """JSON Lines files under a folder (recursively) as numbered text lines.
+
+    Each file is read whole, so line numbers are exact; parse the lines
+    with ``plans.activity`` to type, validate or quarantine them.
+    """
+    files = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob).load(directory)
+             .select(F.col("_metadata.file_path").alias("path"), "value"))
+    return number_lines(files, directory)
+
+
 def format_for_path(path: str) -> str:
     """Choose a reader by suffix: ``.parquet``, ``.json``/``.jsonl``, otherwise CSV."""
     lower = path.lower().rstrip("/")

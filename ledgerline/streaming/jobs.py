@@ -22,6 +22,7 @@ from ledgerline.functions.columns import utc_date
 from ledgerline.functions.masking import DEFAULT_POLICY, mask_map_values
 from ledgerline.plans.activity import ingest_records
 from ledgerline.sinks.files import Target
+from ledgerline.sources.files import number_lines
 from ledgerline.streaming.decode import DECODED_COLUMNS, DEAD_LETTER_COLUMNS, dead_letters, decode_check, \
     decoded_events
 
@@ -83,17 +84,7 @@ def jsonl_file_stream(spark: SparkSession, directory: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(directory).select(F.col("_metadata.file_path").alias("path"), "value")
-    prefix = directory.rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:(//)?", ""),
-                           "^" + _regex_escape(prefix.replace("file://", "").replace("file:", "")), "")
-    lines = files.select(rel.alias("file_name"), F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.regexp_replace("line", "\r$", "").alias("line"))
-
-
-def _regex_escape(text: str) -> str:
-    special = set(r"\.^$|?*+()[]{}")
-    return "".join("\\" + ch if ch in special else ch for ch in text)
+    return number_lines(files, directory)
 
 
 # ------------------------------------------------------------ transformations
@@ -224,9 +215,20 @@ def configured_streams(messages: DataFrame, lateness: str = LATENESS):
     return deduped, counts
 
 
+ON_ERROR_MODES = ("route_to_dlq", "skip", "fail")
+
+
 def start_configured_row_stream(deduped: DataFrame, output: str, dead_letter_output: str,
-                                settings: StreamSettings) -> StreamingQuery:
-    """Store allowed, complete rows partitioned by event date and type; dead-letter the rest."""
+                                settings: StreamSettings, on_error: str = "route_to_dlq") -> StreamingQuery:
+    """Store allowed, complete rows partitioned by event date and type; handle the rest by ``on_error``.
+
+    ``route_to_dlq`` writes undecodable and incomplete rows to the dead
+    letters in the same micro-batch; ``skip`` drops them; ``fail`` stops the
+    query at the first batch that has any (the batch is not committed, so a
+    restart retries it).
+    """
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"unknown on_error mode: {on_error}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -236,17 +238,20 @@ def start_configured_row_stream(deduped: DataFrame, output: str, dead_letter_out
             for c in REQUIRED_FIELDS:
                 complete = complete & F.col(c).isNotNull()
             good = events.where(complete & F.col("event_type").isin(ALLOWED_TYPES))
-            (good.select(*DECODED_COLUMNS).withColumn("event_date", utc_date("event_ts"))
-             .write.mode("overwrite").partitionBy("event_date", "event_type")
-             .parquet(_batch_path(output, batch_id)))
             missing = events.where(~complete).select(
                 F.col("topic").alias("original_topic"), F.col("partition").alias("original_partition"),
                 F.col("offset").alias("original_offset"),
                 F.to_json(F.struct(*[F.col(c) for c in DECODED_COLUMNS])).alias("original_value"),
                 F.lit("missing required field").alias("error"),
                 F.unix_millis(F.current_timestamp()).alias("timestamp_ms"))
-            dead_letters(batch).unionByName(missing).select(*DEAD_LETTER_COLUMNS).write.mode("overwrite") \
-                .parquet(_batch_path(dead_letter_output, batch_id))
+            bad = dead_letters(batch).unionByName(missing).select(*DEAD_LETTER_COLUMNS)
+            if on_error == "fail" and not bad.isEmpty():
+                raise ValueError(f"micro-batch {batch_id} holds rows that cannot be loaded")
+            (good.select(*DECODED_COLUMNS).withColumn("event_date", utc_date("event_ts"))
+             .write.mode("overwrite").partitionBy("event_date", "event_type")
+             .parquet(_batch_path(output, batch_id)))
+            if on_error == "route_to_dlq":
+                bad.write.mode("overwrite").parquet(_batch_path(dead_letter_output, batch_id))
         finally:
             batch.unpersist()
 
