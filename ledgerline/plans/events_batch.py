@@ -24,6 +24,7 @@ from ledgerline.operators.dedup import asc, dedup_by_key, dedup_ordered
 from ledgerline.operators.joins import exclude_holidays
 from ledgerline.operators.transforms import add_audit_columns, cast_timestamps, drop_columns, fill_nulls
 from ledgerline.session import as_date, run_instant, work_folder
+from ledgerline.sinks.files import cluster_for_write
 from ledgerline.sources.files import read_table, scan_dated, scan_lookback
 
 log = logging.getLogger(__name__)
@@ -52,8 +53,13 @@ def daily_batch(raw: DataFrame, logical_date: _dt.date, processed_at: _dt.dateti
 
 
 def write_batch(df: DataFrame, path: str) -> None:
-    """Write partitioned by event date and type; only the partitions present are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write partitioned by event date and type; only the partitions present are replaced.
+
+    Rows are first clustered by the partition columns, so each task writes
+    whole partitions and a day yields one file per type rather than one per
+    task and type.
+    """
+    (cluster_for_write(df, BATCH_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*BATCH_PARTITIONS).parquet(path))
 
 

@@ -41,7 +41,8 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str
     """
     if mode == "merge":
         raise ValueError("merge is an upsert: use operators.history.upsert and write the new state")
-    writer = df.write.format(fmt).mode(mode).options(**dict(options or {}))
+    out = cluster_for_write(df, list(partition_by)) if partition_by else df
+    writer = out.write.format(fmt).mode(mode).options(**dict(options or {}))
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -49,6 +50,23 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str
     writer.save(path)
 
 
+def cluster_for_write(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int = 1) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    Each task then writes whole output partitions, so the file count is
+    about ``files_per_partition`` per partition instead of one per task and
+    partition.  The exchange uses the configured shuffle partition count
+    and is not coalesced, so writes stay parallel.  Raise
+    ``files_per_partition`` when single partitions are large: rows are then
+    spread over that many files by a hash of the whole row.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in partition_cols]
+    if files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
+    return df.repartition(n, *keys)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Unpartitioned Parquet."""
     df.write.mode(mode).parquet(path)

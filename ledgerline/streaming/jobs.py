@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.columns import utc_date
 from ledgerline.functions.masking import DEFAULT_POLICY, mask_map_values
 from ledgerline.plans.activity import ingest_records
-from ledgerline.sinks.files import Target
+from ledgerline.sinks.files import Target, cluster_for_write
 from ledgerline.sources.files import number_lines
 from ledgerline.streaming.decode import DECODED_COLUMNS, DEAD_LETTER_COLUMNS, dead_letters, decode_check, \
     decoded_events
@@ -247,7 +247,8 @@ def start_configured_row_stream(deduped: DataFrame, output: str, dead_letter_out
             bad = dead_letters(batch).unionByName(missing).select(*DEAD_LETTER_COLUMNS)
             if on_error == "fail" and not bad.isEmpty():
                 raise ValueError(f"micro-batch {batch_id} holds rows that cannot be loaded")
-            (good.select(*DECODED_COLUMNS).withColumn("event_date", utc_date("event_ts"))
+            rows = good.select(*DECODED_COLUMNS).withColumn("event_date", utc_date("event_ts"))
+            (cluster_for_write(rows, ["event_date", "event_type"])
              .write.mode("overwrite").partitionBy("event_date", "event_type")
              .parquet(_batch_path(output, batch_id)))
             if on_error == "route_to_dlq":
