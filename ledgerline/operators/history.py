@@ -48,42 +48,54 @@ def scd2_merge(current: DataFrame, incoming: DataFrame, business_key: str, attri
     date and a new current version opens there, running to 9999-12-31.
     New keys open a version; unchanged arrivals change nothing (unless
     ``detect_changes`` is False, which versions every arrival); closed
-    versions are never touched.  Done in one full outer join and one
-    projection, without re-reading either side.
+    versions are never touched.
+
+    The dimension is never shuffled as a whole: the day's arrivals are
+    joined to the current versions (inner and anti joins, so Spark can hash
+    the small arrival side), closed versions pass straight through, and
+    only keys that arrived are rewritten.
     """
     day = F.lit(logical_date).cast("date")
     dim_cols = current.columns
+    types = dict(current.dtypes)
     closed = current.where(~F.col(current_col))
-    live = current.where(F.col(current_col)).select([F.col(c).alias(f"c_{c}") for c in dim_cols])
-    inc = incoming.select([F.col(business_key).alias("i_key")] +
-                          [F.col(a).alias(f"i_{a}") for a in attributes]).withColumn("i_here", F.lit(True))
-    j = live.join(inc, F.col(f"c_{business_key}") == F.col("i_key"), "full_outer")
-    has_cur = F.col(f"c_{business_key}").isNotNull()
-    has_inc = F.coalesce(F.col("i_here"), F.lit(False))
+    live = current.where(F.col(current_col))
+    inc = incoming.select([F.col(business_key).alias("i_key")] + [F.col(a).alias(f"i_{a}") for a in attributes])
+    inc_keys = inc.select("i_key")
+
+    untouched = live.join(inc_keys, F.col(business_key) == F.col("i_key"), "left_anti")
+    matched = live.select([F.col(c).alias(f"c_{c}") for c in dim_cols]) \
+        .join(inc, F.col(f"c_{business_key}") == F.col("i_key"), "inner")
     changed = F.lit(True) if not detect_changes else ~_same("c_", "i_", attributes)
+
+    def new_version(keep_other: bool):
+        fields = []
+        for c in dim_cols:
+            if c == business_key:
+                v = F.col("i_key")
+            elif c in attributes:
+                v = F.col(f"i_{c}")
+            elif c == effective_col:
+                v = day
+            elif c == expiry_col:
+                v = F.lit(OPEN_END)
+            elif c == current_col:
+                v = F.lit(True)
+            else:
+                v = F.col(f"c_{c}") if keep_other else F.lit(None)
+            fields.append(v.cast(types[c]).alias(c))
+        return F.struct(*fields)
+
     old = F.struct(*[
-        (F.when(has_inc & changed, day).otherwise(F.col(f"c_{c}")) if c == expiry_col else
-         F.when(has_inc & changed, F.lit(False)).otherwise(F.col(f"c_{c}")) if c == current_col else
-         F.col(f"c_{c}")).alias(c) for c in dim_cols])
-    new_fields = []
-    for c in dim_cols:
-        if c == business_key:
-            v = F.col("i_key")
-        elif c in attributes:
-            v = F.col(f"i_{c}")
-        elif c == effective_col:
-            v = day
-        elif c == expiry_col:
-            v = F.lit(OPEN_END)
-        elif c == current_col:
-            v = F.lit(True)
-        else:
-            v = F.when(has_cur, F.col(f"c_{c}"))
-        new_fields.append(v.cast(dict(current.dtypes)[c]).alias(c))
-    new = F.struct(*new_fields)
-    versions = F.array_compact(F.array(F.when(has_cur, old), F.when(has_inc & (~has_cur | changed), new)))
-    touched = j.select(F.explode(versions).alias("v")).select("v.*")
-    return closed.unionByName(touched)
+        (F.when(changed, day).otherwise(F.col(f"c_{c}")) if c == expiry_col else
+         F.when(changed, F.lit(False)).otherwise(F.col(f"c_{c}")) if c == current_col else
+         F.col(f"c_{c}")).cast(types[c]).alias(c) for c in dim_cols])
+    versions = F.array_compact(F.array(old, F.when(changed, new_version(True))))
+    rewritten = matched.select(F.explode(versions).alias("v")).select("v.*")
+    fresh = (inc.join(matched.select(F.col(f"c_{business_key}").alias("m_key")), F.col("i_key") == F.col("m_key"),
+                      "left_anti")
+             .select(new_version(False).alias("v")).select("v.*"))
+    return closed.unionByName(untouched).unionByName(rewritten).unionByName(fresh)
 
 
 def scd2_replay(initial: DataFrame, arrivals: DataFrame, business_key: str, attributes: Sequence[str],
@@ -124,27 +136,27 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_col
 
     ``source`` must hold one row per key.  An incoming null overwrites (the
     presence of the source row decides, not the value).  Columns the source
-    lacks are null on inserted rows.  One full outer join.
+    lacks are null on inserted rows.
+
+    The target is never shuffled as a whole: rows whose key is absent from
+    the source pass through an anti join, matched rows are rewritten from
+    an inner join, and new keys come from the source side alone.  Spark can
+    hash the (usually small) source side for all three joins.
     """
     keys = list(keys)
-    tcols = target.columns
-    s = source.select([F.col(k) for k in keys] +
-                      [F.col(c).alias(f"__s_{c}") for c in source.columns if c not in keys]) \
-        .withColumn("__s_here", F.lit(True))
-    t = target.withColumn("__t_here", F.lit(True))
-    j = t.join(s, on=keys, how="full_outer")
-    in_s = F.coalesce(F.col("__s_here"), F.lit(False))
-    in_t = F.coalesce(F.col("__t_here"), F.lit(False))
     types = dict(target.dtypes)
-    out = []
-    for c in tcols:
-        if c in keys:
-            out.append(F.col(c))
-            continue
-        src = F.col(f"__s_{c}") if c in source.columns else F.lit(None)
-        if c in update_cols:
-            v = F.when(in_s, src).otherwise(F.col(c))
-        else:
-            v = F.when(in_t, F.col(c)).otherwise(src)
-        out.append(v.cast(types[c]).alias(c))
-    return j.select(out)
+    s = source.select([F.col(k) for k in keys] +
+                      [F.col(c).alias(f"__s_{c}") for c in source.columns if c not in keys])
+    untouched = target.join(s.select(*keys), on=keys, how="left_anti")
+    matched = target.join(s, on=keys, how="inner")
+    updated = matched.select([
+        F.col(c) if c in keys else
+        (F.col(f"__s_{c}") if c in update_cols and c in source.columns else
+         F.lit(None) if c in update_cols else F.col(c)).cast(types[c]).alias(c)
+        for c in target.columns])
+    fresh = s.join(matched.select(*keys), on=keys, how="left_anti")
+    inserted = fresh.select([
+        F.col(c).cast(types[c]).alias(c) if c in keys else
+        (F.col(f"__s_{c}") if c in source.columns else F.lit(None)).cast(types[c]).alias(c)
+        for c in target.columns])
+    return untouched.unionByName(updated).unionByName(inserted)
