@@ -270,12 +270,41 @@ def masked_event_stream(messages: DataFrame, horizon: str = REDELIVERY_HORIZON,
 def start_parquet_sink(stream: DataFrame, output: str, settings: StreamSettings,
                        partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Checkpointed append of a stream to Parquet (the file sink is exactly-once)."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("path", output)
+    return start_sink(stream, "parquet", output, settings, partition_by)
+
+
+STREAM_SINK_FORMATS = ("parquet", "json", "csv", "orc", "delta", "console")
+
+
+def start_sink(stream: DataFrame, fmt: str, output: str | None, settings: StreamSettings,
+               partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Checkpointed append of a stream to a file format, delta (connector needed) or the console."""
+    if fmt not in STREAM_SINK_FORMATS:
+        raise ValueError(f"unsupported stream sink: {fmt}")
+    writer = stream.writeStream.format(fmt).outputMode("append")
+    if output is not None and fmt != "console":
+        writer = writer.option("path", output)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return settings.apply(writer).start()
 
 
+def apply_watermark(events: DataFrame, event_time_col: str = "event_ts", delay: str = LATENESS) -> DataFrame:
+    """Bound how late rows may arrive for the stateful steps that follow (no side output for late rows)."""
+    return events.withWatermark(event_time_col, delay)
+
+
+def add_stream_metadata(events: DataFrame, pipeline_version: str = "1.0.0") -> DataFrame:
+    """Stamp ``processed_at`` (the micro-batch's time) and ``pipeline_version``."""
+    return events.withColumns({"processed_at": F.current_timestamp(), "pipeline_version": F.lit(pipeline_version)})
+
+
+def sliding_count_stream(messages: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Decodable raw-topic events (redeliveries included) with an event time, counted per sliding window."""
+    events = decoded_events(checked_topic(messages)).where(F.col("event_ts").isNotNull())
+    return windowed_counts(events, size, slide)
+
+
 # --------------------------------------------------------------- file ingest
 
 def start_file_ingest_stream(lines: DataFrame, targets: Sequence[Target], settings: StreamSettings) -> StreamingQuery:

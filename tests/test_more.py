@@ -109,6 +109,54 @@ def test_masked_stream_masks_payload_keys(spark, odd, tmp_path):
             assert got[eid] == {k: _mask(k, v) for k, v in payload.items()}, eid
 
 
+def _window_reference(odd, size_min, slide_min, dedup, allowed=None):
+    msgs = sorted(pq.read_table(f"{odd}/event_messages.parquet").to_pylist(),
+                  key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+    seen, full, on_time, newest = set(), {}, {}, None
+    for r in msgs:
+        if r["topic"] != "raw.events":
+            continue
+        obj = python_decode(r["value"])
+        if obj is None or (dedup and obj["event_id"] in seen):
+            continue
+        seen.add(obj["event_id"])
+        ms = obj.get("timestamp_ms")
+        if not str(ms).isdigit() or (allowed is not None and obj.get("event_type") not in allowed):
+            continue
+        ts = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(ms))
+        late = newest is not None and ts < newest - dt.timedelta(minutes=10)
+        newest = ts if newest is None else max(newest, ts)
+        step = slide_min * 60
+        base = int(ts.replace(tzinfo=dt.timezone.utc).timestamp() // step) * step
+        for start in range(base - size_min * 60, base + 1, step):
+            s = dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None)
+            if s <= ts < s + dt.timedelta(minutes=size_min):
+                key = (s, obj.get("event_type"))
+                full[key] = full.get(key, 0) + 1
+                if not late:
+                    on_time[key] = on_time.get(key, 0) + 1
+    return full, on_time
+
+
+def _check_counts(got, full, on_time):
+    assert set(got) <= set(full)
+    for key, n in on_time.items():
+        assert got.get(key, 0) >= n, key
+    for key, n in got.items():
+        assert 1 <= n <= full[key]
+
+
+def test_sliding_counts(spark, odd, tmp_path):
+    src = stage(spark, odd, str(tmp_path / "in"))
+    out = str(tmp_path / "counts")
+    S.start_count_stream(S.sliding_count_stream(S.message_file_stream(spark, src, 1)), out,
+                         S.StreamSettings(str(tmp_path / "ckpt"), available_now=True)).awaitTermination()
+    got = {(r[0], r[2]): r[3] for r in S.read_counts(spark, out).collect()}
+    full, on_time = _window_reference(odd, 10, 5, dedup=False)
+    _check_counts(got, full, on_time)
+    assert all((r[1] - r[0]) == dt.timedelta(minutes=10) for r in S.read_counts(spark, out).collect())
+
+
 def test_configured_stream(spark, odd, tmp_path):
     src = stage(spark, odd, str(tmp_path / "in"))
     deduped, _ = S.configured_streams(S.message_file_stream(spark, src, 1))
