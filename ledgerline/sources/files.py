@@ -95,15 +95,19 @@ def scan_delimited(spark: SparkSession, path: str, delimiter: str = "|") -> Data
 
 
 def scan_jsonl(spark: SparkSession, path: str, mode: str = "FAILFAST",
-               schema: StructType | str | None = None, glob: str | None = None) -> DataFrame:
+               schema: StructType | str | None = None, glob: str | None = None,
+               recursive: bool = False) -> DataFrame:
     """One JSON object per line; blank lines are skipped.
 
     ``mode`` is FAILFAST (a bad line fails the read), PERMISSIVE (bad lines
-    kept in ``_corrupt_record``) or DROPMALFORMED.
+    kept in ``_corrupt_record``) or DROPMALFORMED.  ``recursive`` also reads
+    the files of sub-folders.
     """
     reader = spark.read.option("mode", mode)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
