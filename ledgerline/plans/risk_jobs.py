@@ -14,7 +14,7 @@ import datetime as _dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import risk_band, utc_date
@@ -101,8 +101,13 @@ def job_risk_triggers(spark: SparkSession, fallback_root: str, process_date: _dt
                       now: _dt.datetime | None = None) -> DataFrame:
     """Load one day's trigger file: database source first, the file as fallback."""
     feed = scan_with_fallback(primary, lambda: read_table(spark, fallback_root, "risk_feed"))
+    read_obs = Observation("trigger_file_rows")
+    feed = feed.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     rows = risk_trigger_rows(feed, as_date(process_date), run_instant(now))
-    deliver(rows, delivery)
+    load_obs = Observation("risk_rows")
+    deliver(rows.observe(load_obs, F.count(F.lit(1)).alias("rows")), delivery)
+    log.info("risk trigger load %s: %s file rows, %s rows loaded", process_date,
+             read_obs.get.get("rows"), load_obs.get.get("rows"))
     return spark.read.parquet(delivery.table_path).where(
         F.col("processDate") == F.lit(as_date(process_date)).cast("date"))
 
