@@ -331,6 +331,25 @@ def lookup_active_reference_query(spark: SparkSession, root: str) -> DataFrame:
                                          "left", "is_active")
 
 
+LOOKUP_ACTIVE_REFERENCE_SQL = r"""
+WITH l AS (SELECT file_name, line_no,
+                  CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS t
+           FROM activity_lines),
+o AS (SELECT * FROM l
+      WHERE NOT regexp_full_match(t, '\s*') AND COALESCE(try(json_valid(t)), false)
+        AND try(json_type(t)) = 'OBJECT'),
+r AS (
+  SELECT file_name, line_no,
+         CASE WHEN try(json_type(t, '$.user_id')) = 'VARCHAR' THEN json_extract_string(t, '$.user_id') END AS user_id,
+         CASE WHEN try(json_type(t, '$.event_type')) = 'VARCHAR' THEN json_extract_string(t, '$.event_type') END
+           AS event_type
+  FROM o)
+SELECT r.file_name, r.line_no, r.user_id, r.event_type, c.tier, c.home_region
+FROM r LEFT JOIN (SELECT customer_lpid, tier, home_region FROM cardholders WHERE is_active) c
+  ON r.user_id = c.customer_lpid
+"""
+
+
 def join_named_query(spark: SparkSession, root: str) -> DataFrame:
     """Fraud-rule hits joined to their payments through a registered name."""
     named = {"payments": _t(spark, root, "payments").select("transaction_id", "transaction_amount",
@@ -506,6 +525,12 @@ def flag_pii_query(spark: SparkSession, root: str) -> DataFrame:
     return raw.select("event_id", flag_pii("raw_payload").alias("is_pii"))
 
 
+FLAG_PII_SQL = """
+SELECT event_id, COALESCE(list_has_any(try(json_keys(raw_payload)), ['email', 'phone', 'ssn']), false) AS is_pii
+FROM raw_events
+"""
+
+
 def epoch_millis_to_timestamp_query(spark: SparkSession, root: str) -> DataFrame:
     """Decodable raw-topic messages with their millisecond text and event time."""
     events = decoded_events(decode_check(_t(spark, root, "event_messages").where(F.col("topic") == "raw.events")))

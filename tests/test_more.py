@@ -109,6 +109,31 @@ def test_masked_stream_masks_payload_keys(spark, odd, tmp_path):
             assert got[eid] == {k: _mask(k, v) for k, v in payload.items()}, eid
 
 
+@pytest.mark.parametrize("table_set", ["medium", "odd"])
+def test_single_operator_queries(spark, request, table_set):
+    from ledgerline.plans import table_queries as TQ
+
+    root = request.getfixturevalue(table_set)
+    assert_same(TQ.lookup_active_reference_query(spark, root), TQ.LOOKUP_ACTIVE_REFERENCE_SQL, root)
+    assert_same(TQ.flag_pii_query(spark, root), TQ.FLAG_PII_SQL, root)
+    keys = TQ.dedup_by_key_query(spark, root).select("customer_lpid", "transaction_date")
+    assert keys.count() == keys.distinct().count() == \
+        spark.read.parquet(f"{root}/risk_feed.parquet").select("customer_lpid", "transaction_date").distinct().count()
+
+
+@pytest.mark.parametrize("table_set", ["medium", "odd"])
+def test_one_day_merge_and_upsert_equal_replays(spark, request, table_set):
+    from ledgerline.plans import table_queries as TQ
+    from test_cardholders import _rows, replay_dimension, replay_upsert
+
+    root = request.getfixturevalue(table_set)
+    day = TQ.DAY
+    master = _rows(f"{root}/cardholders.parquet")
+    snaps = [s for s in _rows(f"{root}/cardholder_snapshots.parquet") if s["snapshot_date"] == day]
+    assert sorted(spark_rows(TQ.scd2_merge_query(spark, root)), key=str) == replay_dimension(master, snaps)
+    assert sorted(spark_rows(TQ.upsert_query(spark, root)), key=str) == replay_upsert(master, snaps, day)
+
+
 def _window_reference(odd, size_min, slide_min, dedup, allowed=None):
     msgs = sorted(pq.read_table(f"{odd}/event_messages.parquet").to_pylist(),
                   key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
