@@ -15,14 +15,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
-# partition coalescing and skew-join splitting (customer hot keys), and
-# Arrow for the few pandas-backed steps.
+# partition coalescing and skew-join splitting (customer hot keys), Arrow
+# for the few pandas-backed steps, and RocksDB stream state (kept off the
+# JVM heap, with changelog checkpoints), since redelivery dedup remembers
+# days of event ids.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
