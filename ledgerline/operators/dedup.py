@@ -62,19 +62,67 @@ def _rank_struct(orders: Sequence[Order], prefer_large: bool) -> Column:
     return F.struct(*fields)
 
 
+_NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
+
+def _flipped(df: DataFrame, name: str) -> Column | None:
+    """An expression that sorts in the opposite direction of the column, if one exists."""
+    kind = dict(df.dtypes)[name]
+    c = F.col(name)
+    if kind in _NUMERIC or kind.startswith("decimal"):
+        return -c
+    if kind == "date":
+        return -F.unix_date(c)
+    if kind in ("timestamp", "timestamp_ntz"):
+        return -F.unix_micros(c)
+    if kind == "boolean":
+        return ~c
+    return None
+
+
+def _align_directions(df: DataFrame, orders: list[Order]) -> tuple[list[Order], dict[str, Column]]:
+    """Rewrite minority-direction keys as flipped helper columns so all keys sort one way.
+
+    Returns the new orders and the helper columns to add; no helpers when
+    the directions already agree or a minority key (text) cannot be flipped.
+    """
+    down = [o for o in orders if o.descending]
+    if not down or len(down) == len(orders):
+        return orders, {}
+    majority = len(down) * 2 >= len(orders)
+    minority = [o for o in orders if o.descending != majority]
+    helpers, new_orders = {}, []
+    for i, o in enumerate(orders):
+        if o.descending == majority:
+            new_orders.append(o)
+            continue
+        flipped = _flipped(df, o.column)
+        if flipped is None:
+            return orders, {}
+        name = f"__flip_{i}"
+        helpers[name] = flipped
+        new_orders.append(Order(name, majority, o.nulls_last))
+    return (new_orders, helpers) if minority else (orders, {})
+
+
 def dedup_ordered(df: DataFrame, keys: Sequence[str], orders: Iterable[Order]) -> DataFrame:
     """Keep the first row of each key under the given order.
 
     Null keys form one group.  Rows equal in every order column are
-    interchangeable.  When all keys sort the same way the survivor is found
-    with a map-side combined ``min_by``/``max_by``; mixed directions fall
-    back to a ``row_number`` window.
+    interchangeable.  The survivor is found with a map-side combined
+    ``min_by``/``max_by``.  Mixed directions are first aligned by flipping
+    numeric, date, time and boolean keys; only a text key sorting against
+    the others falls back to a ``row_number`` window.
     """
     orders = list(orders)
     if not orders:
         return dedup_by_key(df, keys)
-    directions = {o.descending for o in orders}
     cols = df.columns
+    orders, helpers = _align_directions(df, orders)
+    if helpers:
+        picked = dedup_ordered(df.withColumns(helpers), keys, orders)
+        return picked.select(*cols)
+    directions = {o.descending for o in orders}
     if len(directions) == 1:
         prefer_large = orders[0].descending
         rank = _rank_struct(orders, prefer_large)

@@ -1,6 +1,8 @@
 """Operators and column functions on small hand-made rows, including odd ones."""
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -93,6 +95,12 @@ def test_dedup_ordered_both_plans_agree(spark):
     assert rows(same) == rows(spark.createDataFrame([("k", 3, "b"), ("j", 1, "q"), (None, 7, "m")], df.schema))
     mixed = dedup.dedup_ordered(df, ["k"], [dedup.desc("n"), dedup.asc("s")])
     assert rows(mixed) == rows(spark.createDataFrame([("k", 3, "a"), ("j", 1, "q"), (None, 7, "m")], df.schema))
+    flipped = dedup.dedup_ordered(df, ["k"], [dedup.asc("n"), dedup.desc("s")])
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        flipped.explain()
+    assert "Window" not in plan.getvalue() and "Aggregate" in plan.getvalue()
+    assert rows(flipped) == rows(spark.createDataFrame([("k", 3, "b"), ("j", 1, "q"), (None, 5, "n")], df.schema))
 
 
 def _dim(spark, data):
