@@ -236,8 +236,12 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the input as it is
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def select_where(df: DataFrame, condition: Column, columns: Iterable[Column | str]) -> DataFrame:

@@ -54,16 +54,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a fresh temporary folder; any other session must configure it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = (context.master if context is not None else spark.conf.get("spark.master", "")) or ""
     if not master.startswith("local"):
         raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if context is None:
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that have none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
