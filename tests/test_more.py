@@ -227,3 +227,41 @@ def test_configured_stream(spark, odd, tmp_path):
     letters = spark.read.parquet(dead).select(*DEAD_LETTER_COLUMNS)
     assert letters.where("error = 'missing required field'").count() >= 0
     assert letters.count() > 0
+
+
+def test_risk_deliveries(spark, medium, tmp_path):
+    import datetime as _d
+
+    from ledgerline.plans import risk_jobs
+    from ledgerline.sinks.files import read_csv_exact
+
+    base = str(tmp_path / "daily")
+    result = risk_jobs.run_risk_daily(spark, medium, _d.date(2025, 2, 14), base)
+    loaded = result["loaded"].count()
+    gate = result["gate"][0]
+    assert gate["total_records"] == loaded and gate["status"] in ("PASSED", "FAILED")
+    assert (gate["status"] == "PASSED") == (gate["null_scores"] == 0)
+    assert spark.read.parquet(f"{base}/checks/orphans").first()["status"] in ("OK", "ERROR")
+    assert spark.read.parquet(f"{base}/reports/top_high_risk_customers").count() <= 10
+    assert read_csv_exact(spark, f"{base}/audit_extract").count() == loaded
+
+    delivery = risk_jobs.Delivery(table_path=str(tmp_path / "table"), audit_path=str(tmp_path / "audit"),
+                                  status_path=str(tmp_path / "status"), rest_url="http://risk-api.invalid",
+                                  rest_options={"dry_run": True})
+    rows = risk_jobs.job_risk_triggers(spark, medium, _d.date(2025, 2, 14), delivery).count()
+    assert spark.read.parquet(str(tmp_path / "status")).count() == rows
+    audit = read_csv_exact(spark, str(tmp_path / "audit"))
+    assert audit.columns == ["customerLpid", "riskScore", "riskIndicator", "processedAt"] and audit.count() == rows
+
+
+def test_file_ingest_quarantines_non_objects(spark, odd, tmp_path):
+    from ledgerline.plans.activity import quarantined_lines, run_file_ingest
+
+    lines = spark.read.parquet(f"{odd}/activity_lines.parquet")
+    targets = [Target("parquet", str(tmp_path / "p"))]
+    dry = run_file_ingest(lines, targets, quarantine=str(tmp_path / "q"), dry_run=True)
+    assert not (tmp_path / "p").exists() and not (tmp_path / "q").exists() and dry[0][1] > 0
+    run_file_ingest(lines, targets, quarantine=str(tmp_path / "q"))
+    quarantined = spark.read.parquet(str(tmp_path / "q"))
+    assert quarantined.count() == quarantined_lines(lines).count() > 0
+    assert quarantined.where("trim(line) = ''").count() == 0
