@@ -153,7 +153,7 @@ def _window_reference(odd, size_min, slide_min, dedup, allowed=None):
         newest = ts if newest is None else max(newest, ts)
         step = slide_min * 60
         base = int(ts.replace(tzinfo=dt.timezone.utc).timestamp() // step) * step
-        for start in range(base - size_min * 60, base + 1, step):
+        for start in range(base - (size_min * 60 // step) * step, base + 1, step):
             s = dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None)
             if s <= ts < s + dt.timedelta(minutes=size_min):
                 key = (s, obj.get("event_type"))
@@ -192,41 +192,13 @@ def test_configured_stream(spark, odd, tmp_path):
     q1.awaitTermination()
     q2.awaitTermination()
     got = {(r[0], r[2]): r[3] for r in S.read_counts(spark, out).collect()}
-    msgs = sorted(pq.read_table(f"{odd}/event_messages.parquet").to_pylist(),
-                  key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
-    seen, full, on_time, newest = set(), {}, {}, None
-    for r in msgs:
-        if r["topic"] != "raw.events":
-            continue
-        obj = python_decode(r["value"])
-        if obj is None or obj["event_id"] in seen:
-            continue
-        seen.add(obj["event_id"])
-        ms = obj.get("timestamp_ms")
-        if not str(ms).isdigit() or obj.get("event_type") not in S.ALLOWED_TYPES:
-            continue
-        ts = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(ms))
-        late = newest is not None and ts < newest - dt.timedelta(minutes=10)
-        newest = ts if newest is None else max(newest, ts)
-        base = int(ts.timestamp() // 120) * 120
-        for start in range(base - 240, base + 1, 120):
-            s = dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None)
-            if s <= ts < s + dt.timedelta(minutes=5):
-                key = (s, obj["event_type"])
-                full[key] = full.get(key, 0) + 1
-                if not late:
-                    on_time[key] = on_time.get(key, 0) + 1
-    assert set(got) <= set(full)
-    for key, n in on_time.items():
-        assert got.get(key, 0) >= n, key
-    for key, n in got.items():
-        assert 1 <= n <= full[key]
+    full, on_time = _window_reference(odd, 5, 2, dedup=True, allowed=S.ALLOWED_TYPES)
+    _check_counts(got, full, on_time)
     stored = spark.read.parquet(rows)
     assert stored.where(~F.col("event_type").isin(S.ALLOWED_TYPES)).count() == 0
     assert "event_date" in stored.columns
     letters = spark.read.parquet(dead).select(*DEAD_LETTER_COLUMNS)
-    assert letters.where("error = 'missing required field'").count() >= 0
-    assert letters.count() > 0
+    assert letters.count() > 0 and letters.where("error IS NULL").count() == 0
 
 
 def test_risk_deliveries(spark, medium, tmp_path):
