@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import ordered_id, original_id, stored, text_blocks
+from ledgerline.llm.common import ordered_id, stored, text_blocks
 from ledgerline.llm.hashing import scramble, sliding, sliding_minimum
 
 ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("length", "u1")])
@@ -121,16 +121,19 @@ def runs(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return docs[opens], places[opens], np.diff(np.r_[opens, len(docs)])
 
 
-def repeated_windows(docs: DataFrame, units: Units, window: int, size: int) -> tuple[DataFrame, DataFrame]:
+def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
+                     carried: bool = False) -> tuple[DataFrame, DataFrame]:
     """Find the windows that also start earlier.
 
     ``units`` turns an array of texts into the 64-bit values of their units and each text's first unit.
     Returns the documents, partitioned by ``doc`` (the id, with null last), and for each ``doc`` with such
-    windows their runs: an array of (start, length).
+    windows their runs: an array of (start, length).  With ``carried``, the documents' other columns come
+    along in a struct named ``rest``.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(ordered_id().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    rest = [F.struct(*[name for name in docs.columns if name != "text"]).alias("rest")] if carried else []
+    docs = docs.select(ordered_id().alias("doc"), F.coalesce("text", F.lit("")).alias("text"), *rest)
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -164,8 +167,8 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int) -> t
                     pa.array(part["length"].astype(np.int32)), pa.array(part["anchor"].astype(np.int64)),
                     pa.array(np.full(len(part), whole))], names=["doc", "start", "length", "anchor", "whole"])
 
-    judged = stored(docs.mapInArrow(entries, "bucket int, entries binary").repartition(buckets, "bucket")
-                    .mapInArrow(judge, "doc long, start int, length int, anchor long, whole boolean"), "stretches")
+    judged = stored(docs.select("doc", "text").mapInArrow(entries, "bucket int, entries binary")
+                    .repartition(buckets, "bucket").mapInArrow(judge, "doc long, start int, length int, anchor long, whole boolean"), "stretches")
 
     docs = docs.repartition(buckets, "doc")
     asked = (judged.where("NOT whole").groupBy("doc")

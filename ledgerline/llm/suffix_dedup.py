@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.common import original_id, text_blocks, text_bytes
 from ledgerline.llm.hashing import byte_values
@@ -60,6 +61,34 @@ def digest_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .select(original_id("doc").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256"))
 
 
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents without the strings that ``digest_repeats`` counts as removed, with all their columns.
+
+    A character goes only if all its bytes go.  Documents of which nothing is left are dropped; null and empty
+    texts stay, as empty ones.
+    """
+    columns = docs.columns
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            texts = []
+            for data, gone in _removals(block, length):
+                if gone.any():
+                    opens = np.flatnonzero((data & 0xC0) != 0x80)
+                    gone = np.repeat(np.logical_and.reduceat(gone, opens), np.diff(np.r_[opens, len(data)]))
+                    data = data[~gone]
+                    texts.append(data.tobytes().decode() or None)
+                else:
+                    texts.append(data.tobytes().decode())
+            yield pa.record_batch([block.column("rest"), pa.array(texts, pa.string())], names=["rest", "text"])
+
+    docs, repeated = repeated_windows(docs, _byte_units, length, ANCHOR, carried=True)
+    rest = docs.schema["rest"].dataType.simpleString()
+    return (docs.join(repeated.hint("shuffle_hash"), "doc", "left").mapInArrow(cut, f"rest {rest}, text string")
+            .where("text IS NOT NULL")
+            .select(*["text" if name == "text" else F.col(f"rest.`{name}`") for name in columns]))
+
+
 def suffix_dedup_query(spark: SparkSession, root: str) -> DataFrame:
     """Repeated strings of 100 bytes or more in the documents table."""
     return digest_repeats(spark.read.parquet(f"{root}/documents.parquet"))
