@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import ordered_id, original_id
+from ledgerline.llm.common import ordered_id, original_id, stored
 
 WINDOW = 8  # words
 LITERAL = 5  # words of an item's window that are no placeholders, at least
@@ -70,7 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = (benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
              .select("item_id", raw_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("template")))
-    windows = _item_windows(items)
+    items = stored(items, "benchmark-templates")
+    windows = stored(_item_windows(items), "benchmark-windows")
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
     texts = docs.select(ordered_id().alias("doc"), "text")
@@ -78,8 +79,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .select("doc", F.posexplode(template_windows("template")).alias("place", "window")))
     matches = (places.join(windows, "window").groupBy("doc", "item_id", F.expr("place - item_place").alias("shift"))
                .agg(F.collect_set("item_place").alias("places")))
-    # Few documents match, so their texts are fetched only now.
-    aligned = (matches.join(texts.select("doc", raw_words(F.col("text")).alias("raw")), "doc").join(items, "item_id")
+    # Few documents match, so their texts are fetched only now, and split to words after the join.
+    matches = stored(matches, "template-matches")
+    found = texts.join(matches.select("doc").distinct().hint("shuffle_hash"), "doc", "left_semi")
+    aligned = (stored(found, "matched-texts").select("doc", raw_words(F.col("text")).alias("raw"))
+               .join(matches, "doc").join(items, "item_id")
                .select("doc", "item_id", "item_raw", "template", "raw", "shift",
                        F.expr(f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))").alias("at")))
     slots = f"template[p] IN ('{NAME_SLOT}', '{NUMBER_SLOT}', '{UNIT_SLOT}')"
