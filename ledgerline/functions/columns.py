@@ -26,11 +26,11 @@ EVENT_CATEGORY_DEFAULT = "other"
 # Top-level payload keys that mark an event as carrying personal data.
 PII_KEYS = ["email", "phone", "ssn"]
 
-_SPACE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DIGITS = r"^[0-9]+$"
+_SPACE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -66,22 +66,25 @@ def strip_space(text: Column | str) -> Column:
 def json_is_valid(text: Column | str) -> Column:
     """True when the text is exactly one JSON value with nothing after it.
 
-    Wrapping the text in brackets turns trailing text or a second value
-    into a malformed or longer array, so only a single value gives 1.
-    Never null.
+    The text must be the only item of an array and also the value of an
+    object's key.  Trailing text that closes one of them early leaves the
+    other malformed.  Never null.
     """
     text = _col(text)
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(wrapped == 1, F.lit(False))
+    item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    value = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(item & value, F.lit(False))
+
+
+def json_is_object(text: Column | str) -> Column:
+    """True when the text is exactly one JSON object, repeated keys allowed."""
+    trimmed = strip_space(text)
+    return json_is_valid(text) & F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 def json_object_is_valid(text: Column | str) -> Column:
     """True when the text is one JSON object without repeated keys or trailing text."""
-    text = _col(text)
-    trimmed = strip_space(text)
-    return (json_is_valid(text)
-            & F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
-            & F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)))
+    return json_is_object(text) & F.coalesce(F.try_parse_json(_col(text)).isNotNull(), F.lit(False))
 
 
 def flag_pii(payload: Column | str, keys=PII_KEYS) -> Column:

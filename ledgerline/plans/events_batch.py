@@ -17,14 +17,14 @@ import datetime as _dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.dedup import asc, dedup_by_key, dedup_ordered
 from ledgerline.operators.joins import exclude_holidays
 from ledgerline.operators.transforms import add_audit_columns, cast_timestamps, drop_columns, fill_nulls
 from ledgerline.session import as_date, run_instant, work_folder
-from ledgerline.sinks.files import cluster_for_write
+from ledgerline.sinks.files import JSON_EXACT, cluster_for_write
 from ledgerline.sources.files import read_table, scan_dated, scan_lookback
 
 log = logging.getLogger(__name__)
@@ -36,11 +36,6 @@ BATCH_COLUMNS = RAW_EVENT_COLUMNS + ["batch_date", "processed_at", "pipeline_ver
 BATCH_PARTITIONS = ["event_date", "event_type"]
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def daily_batch(raw: DataFrame, logical_date: _dt.date, processed_at: _dt.datetime) -> DataFrame:
     """One date's events with ``created_at`` as a UTC timestamp, audit columns, one row per id.
 
@@ -63,6 +58,12 @@ def write_batch(df: DataFrame, path: str) -> None:
      .partitionBy(*BATCH_PARTITIONS).parquet(path))
 
 
+def write_day(df: DataFrame, path: str, day: _dt.date) -> None:
+    """Write one date's events by type, replacing all that ``path`` holds of that date, also types now gone."""
+    (cluster_for_write(df.drop("event_date"), ["event_type"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("event_type").parquet(f"{path}/event_date={day}"))
+
+
 def read_batch(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read the partitioned batch output back in its column order and types."""
     df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
@@ -78,13 +79,10 @@ def run_daily_batch(spark: SparkSession, raw: DataFrame, logical_date: _dt.date,
                     now: _dt.datetime | None = None) -> DataFrame:
     """Run the daily batch for one date into ``output`` and return that date's stored rows."""
     day = as_date(logical_date)
-    sliced, read_obs = _counted(scan_dated(raw, day, "event_date"), "rows_read")
-    batch = daily_batch(sliced, day, run_instant(now))
-    batch, write_obs = _counted(batch, "rows_written")
-    write_batch(batch, output)
-    log.info("daily batch %s: read %s rows, wrote %s rows", day,
-             read_obs.get.get("rows"), write_obs.get.get("rows"))
-    return read_batch(spark, output, _BATCH_SCHEMA).where(F.col("event_date") == F.lit(day))
+    write_day(daily_batch(raw, day, run_instant(now)), output, day)
+    stored = read_batch(spark, output, _BATCH_SCHEMA).where(F.col("event_date") == F.lit(day))
+    log.info("daily batch %s: wrote %s rows", day, stored.count())
+    return stored
 
 
 def job_daily_batch_query(spark: SparkSession, root: str, logical_date: _dt.date = DEFAULT_DAY,
@@ -180,7 +178,7 @@ def encode_messages(df: DataFrame, key_col: str = "event_id", columns: Sequence[
     """
     cols = list(columns or df.columns)
     key = F.col(key_col).cast("string")
-    value = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    value = F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_EXACT)
     return df.select(F.when(key.isNull() | (key == ""), F.lit(None)).otherwise(F.encode(key, "UTF-8"))
                      .cast("binary").alias("key"),
                      F.encode(value, "UTF-8").alias("value"))

@@ -75,23 +75,28 @@ class Delivery:
     table_writer: Callable[[DataFrame], None] | None = None
 
 
-def deliver(rows: DataFrame, delivery: Delivery) -> dict:
-    """Append to the risk table, send each row to the endpoint, write the audit extract.
+def replace_process_date(rows: DataFrame, table_path: str, process_date: _dt.date) -> DataFrame:
+    """Store one process date's rows in the risk table, replacing that date, and return them as stored."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("processDate")
+     .parquet(table_path))
+    return (rows.sparkSession.read.schema(rows.schema).parquet(table_path)
+            .where(F.col("processDate") == F.lit(process_date)).select(*rows.columns))
 
-    The rows are written to the table first and every later target reads
-    the stored rows, so the plan runs once.
+
+def deliver(rows: DataFrame, delivery: Delivery, process_date: _dt.date) -> dict:
+    """Store one process date's rows, send each to the endpoint, write the audit extract.
+
+    The rows are stored first and every later target reads the stored rows, so the plan runs once and only
+    this date is sent.  With a ``table_writer`` the table is the writer's: the rows are kept in ``table_path``
+    for the later targets, and handed to the writer from there.
     """
+    stored = replace_process_date(rows, delivery.table_path, process_date)
     if delivery.table_writer is not None:
-        delivery.table_writer(rows)
-        stored = rows
-    else:
-        rows.write.mode("append").parquet(delivery.table_path)
-        stored = rows.sparkSession.read.parquet(delivery.table_path)
-    report = {"table": delivery.table_path}
+        delivery.table_writer(stored)
+    report = {"table": delivery.table_path, "rows": stored}
     if delivery.status_path is not None:
-        statuses = send_and_record(stored, delivery.status_path, url=delivery.rest_url or "",
-                                   **delivery.rest_options)
-        report["statuses"] = statuses
+        report["statuses"] = send_and_record(stored, delivery.status_path, url=delivery.rest_url or "",
+                                             **delivery.rest_options)
     write_audit_extract(stored, delivery.audit_path)
     return report
 
@@ -105,11 +110,10 @@ def job_risk_triggers(spark: SparkSession, fallback_root: str, process_date: _dt
     feed = feed.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     rows = risk_trigger_rows(feed, as_date(process_date), run_instant(now))
     load_obs = Observation("risk_rows")
-    deliver(rows.observe(load_obs, F.count(F.lit(1)).alias("rows")), delivery)
+    report = deliver(rows.observe(load_obs, F.count(F.lit(1)).alias("rows")), delivery, as_date(process_date))
     log.info("risk trigger load %s: %s file rows, %s rows loaded", process_date,
              read_obs.get.get("rows"), load_obs.get.get("rows"))
-    return spark.read.parquet(delivery.table_path).where(
-        F.col("processDate") == F.lit(as_date(process_date)).cast("date"))
+    return report["rows"]
 
 
 def job_risk_triggers_query(spark: SparkSession, root: str, process_date: _dt.date = DEFAULT_DAY,
@@ -186,8 +190,7 @@ def run_risk_daily(spark: SparkSession, root: str, day: _dt.date, base: str,
                            read_table(spark, root, "payments"), read_table(spark, root, "merchants"),
                            day, run_instant(now))
     table = f"{base}/risk_table"
-    rows.write.mode("append").parquet(table)
-    loaded = spark.read.parquet(table)
+    loaded = replace_process_date(rows, table, day)
     checks = {
         "quality_gate": quality_gate(loaded, day),
         "orphans": orphan_check(loaded),

@@ -30,6 +30,10 @@ CSV_EXACT = {
 }
 
 
+# JSON text keeps timestamps to the microsecond and writes nulls.
+JSON_EXACT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append",
                       partition_by: Sequence[str] = (), dynamic_overwrite: bool = False,
                       options: Mapping[str, str] | None = None) -> None:
@@ -74,7 +78,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """JSON Lines with every column present; nulls are written as JSON null."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    df.write.mode(mode).options(**JSON_EXACT).json(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", delimiter: str = ",") -> None:
@@ -103,8 +107,16 @@ _EMPTY_TAG = "\x01"
 
 
 def fixed_width_line(columns: Sequence[tuple[str, int]]):
-    """One text column: each value as text, null as blanks, padded or cut to its width."""
-    parts = [F.rpad(F.coalesce(F.col(c).cast("string"), F.lit("")), w, " ") for c, w in columns]
+    """One text column: each value as text, null as blanks, padded to its width.
+
+    A value that is longer than its field raises an error, as cutting it would store a wrong one.
+    """
+    def field(name: str, width: int):
+        value = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        too_long = F.raise_error(F.concat(F.lit(f"{name} is longer than {width} characters: "), value)).cast("string")
+        return F.when(F.length(value) <= width, F.rpad(value, width, " ")).otherwise(too_long)
+
+    parts = [field(name, width) for name, width in columns]
     return F.concat(*parts).alias("value")
 
 
@@ -156,7 +168,7 @@ class Target:
             df.write.format("org.apache.spark.sql.cassandra").mode(self.mode).options(**self.options).save()
         elif self.fmt == "json":
             write_partitioned(df, self.path, "json", self.mode, self.partition_by,
-                              options={"ignoreNullFields": "false", **self.options})
+                              options={**JSON_EXACT, **self.options})
         elif self.fmt == "csv":
             write_partitioned(df, self.path, "csv", self.mode, self.partition_by,
                               options={**CSV_EXACT, **self.options})

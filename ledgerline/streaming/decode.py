@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import epoch_millis_to_timestamp, json_object_is_valid
+from ledgerline.functions.columns import epoch_millis_to_timestamp, json_is_object, json_object_is_valid
 from ledgerline.operators.transforms import select_where, spread_rows
 
 # Fields of a raw event message value.
@@ -106,7 +106,7 @@ def validate_topic_fields(messages: DataFrame, registry: dict[str, list[str]] =
     spark = messages.sparkSession
     reg = F.broadcast(spark.createDataFrame(list(registry.items()), "__topic string, __fields array<string>"))
     text = _text(F.col("value"))
-    is_object = F.is_valid_utf8(text) & json_object_is_valid(text)
+    is_object = F.is_valid_utf8(text) & json_is_object(text)
     keys = F.json_object_keys(text)
     j = spread_rows(messages).join(reg, F.col("topic") == F.col("__topic"), "left")
     missing = F.array_sort(F.array_except(F.coalesce(F.col("__fields"), F.array().cast("array<string>")),

@@ -57,7 +57,7 @@ def test_topic_fields_against_python(spark, odd):
         obj = None
         if r["value"]:
             try:
-                obj = json.loads(r["value"].decode("utf-8"), object_pairs_hook=_strict)
+                obj = json.loads(r["value"].decode("utf-8"))
             except (UnicodeDecodeError, ValueError):
                 obj = None
         key = (r["topic"], r["partition"], r["offset"])
@@ -68,13 +68,6 @@ def test_topic_fields_against_python(spark, odd):
         assert got[key] == (not missing, missing), key
 
 
-def _strict(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated key")
-    return dict(pairs)
-
-
 def test_cassandra_rows_are_keyed(spark, odd):
     rows = exports.sink_cassandra_query(spark, odd)
     assert rows.columns == [c.lower() for c in rows.columns]
