@@ -55,6 +55,31 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return blob[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def pack(found: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """The entries of each bucket as one binary value, for a shuffle by bucket.
+
+    They stand column by column, and within numbers byte by byte, as that compresses well.
+    """
+    order = np.argsort(bucket, kind="stable")
+    found, bucket = found[order], bucket[order]
+    cuts = np.flatnonzero(np.r_[len(bucket) > 0, bucket[1:] != bucket[:-1]])
+    packed = [b"".join(np.ascontiguousarray(part[name]).view(np.uint8).reshape(len(part), -1).T.tobytes()
+                       for name in found.dtype.names) for part in np.split(found, cuts[1:])] if len(cuts) else []
+    return pa.record_batch([pa.array(bucket[cuts]), pa.array(packed, pa.binary())], names=["bucket", "entries"])
+
+
+def unpack(data: bytes, kind: np.dtype) -> np.ndarray:
+    """Undo ``pack`` for one binary value."""
+    rows = len(data) // kind.itemsize
+    found, at = np.zeros(rows, kind), 0
+    for name in kind.names:
+        width = kind[name].itemsize
+        part = np.frombuffer(data, np.uint8, rows * width, at).reshape(width, rows).T
+        found[name] = np.ascontiguousarray(part).view(kind[name]).reshape(rows)
+        at += rows * width
+    return found
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back.
 

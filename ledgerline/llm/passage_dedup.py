@@ -1,4 +1,10 @@
-"""Remove passages of whole words that repeat earlier text, keeping the first occurrence."""
+"""Remove passages of whole words that repeat earlier text, keeping the first occurrence.
+
+Every document is cut into fixed blocks of words, and these are indexed.  Every rolling window of all documents
+probes the index (see ``fixed_blocks``), and hits are extended to the maximal passages that repeat.  Passages around
+one block are grouped and put in order, never compared pair by pair, so a passage in thousands of documents costs
+no more for each of them than a rare one.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +20,6 @@ from ledgerline.llm.hashing import Words
 from ledgerline.llm.repeats import covered, repeated_windows
 
 WINDOW = 20  # words
-ANCHOR = 8
 
 
 def _word_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +49,7 @@ def digest_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.record_batch([block.column("doc"), *(pa.array(list(column)) for column in zip(*rows))],
                                   names=["doc", "n_words", "n_removed", "kept_sha256"])
 
-    docs, repeated = repeated_windows(docs, _word_units, window, ANCHOR)
+    docs, repeated = repeated_windows(docs, _word_units, window, (window + 1) // 2, indexed=True)
     return (docs.join(repeated.hint("shuffle_hash"), "doc", "left")
             .mapInArrow(digests, "doc long, n_words long, n_removed long, kept_sha256 string")
             .select(original_id("doc").alias("doc_id"), "n_words", "n_removed", "kept_sha256"))

@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import ordered_id, stored, text_blocks
+from ledgerline.llm.common import ordered_id, pack, stored, text_blocks, unpack
+from ledgerline.llm.fixed_blocks import block_hits, block_keys, hit_windows
 from ledgerline.llm.hashing import scramble, sliding, sliding_minimum
 
 ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("length", "u1")])
 LOW = np.uint64(0xFFFF)
+NO_ANCHOR = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 # How many bytes of stretches are compared at once; a group with one anchor stays together.
 COMPARED_BYTES = 4 << 20
@@ -34,23 +36,29 @@ Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def anchored_stretches(values: np.ndarray, offsets: np.ndarray, docs: np.ndarray, window: int,
-                       size: int) -> np.ndarray:
-    """The stretches of windows of a block of texts that share an anchor of ``size`` units."""
+                       size: int, allowed: np.ndarray | None = None) -> np.ndarray:
+    """The stretches of windows of a block of texts that share an anchor of ``size`` units.
+
+    With ``allowed``, only these runs of units can be anchors, and windows without any are left out.
+    """
     if len(values) < window:
         return np.zeros(0, ENTRY)
     grams = sliding(values, size)
     # The position breaks ties, so that a stretch belongs to one place of its anchor.
     places = np.arange(len(grams), dtype=np.uint64) & LOW
-    lowest = sliding_minimum((grams & ~LOW) | places, window - size + 1)
+    ranked = (grams & ~LOW) | places
+    if allowed is not None:
+        ranked[~allowed] = NO_ANCHOR
+    lowest = sliding_minimum(ranked, window - size + 1)
     whole = sliding(values, window)
     inside = np.zeros(len(values) + 1, np.int32)
     long = np.diff(offsets) >= window
     np.add.at(inside, offsets[:-1][long], 1)
     np.add.at(inside, offsets[1:][long] - window + 1, -1)
-    inside = np.cumsum(inside)[:len(lowest)] > 0
+    inside = (np.cumsum(inside)[:len(lowest)] > 0) & (lowest != NO_ANCHOR)
     opens = inside.copy()
     opens[1:] &= (lowest[1:] != lowest[:-1]) | ~inside[:-1]
-    opens[offsets[:-1][long]] = True
+    opens[offsets[:-1][long]] = inside[offsets[:-1][long]]
     start = np.flatnonzero(opens)
     length = np.bincount(np.cumsum(opens)[inside] - 1, minlength=len(start))
     found = np.zeros(len(start), ENTRY)
@@ -122,13 +130,14 @@ def runs(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
-                     carried: bool = False) -> tuple[DataFrame, DataFrame]:
+                     carried: bool = False, indexed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Find the windows that also start earlier.
 
     ``units`` turns an array of texts into the 64-bit values of their units and each text's first unit.
     Returns the documents, partitioned by ``doc`` (the id, with null last), and for each ``doc`` with such
     windows their runs: an array of (start, length).  With ``carried``, the documents' other columns come
-    along in a struct named ``rest``.
+    along in a struct named ``rest``.  With ``indexed``, anchors are hits in an index of fixed blocks of ``size``
+    units, so that only text around hits is compared; ``window`` must be at least ``2 * size - 1``.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -138,28 +147,13 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             values, offsets = units(block.column("text"))
-            found = anchored_stretches(values, offsets, block.column("doc").to_numpy(), window, size)
+            allowed = hit_windows(block_keys(values, size, fine), block.column("hits")) if indexed else None
+            found = anchored_stretches(values, offsets, block.column("doc").to_numpy(), window, size, allowed)
             bucket = (found["anchor"] % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            found, bucket = found[order], bucket[order]
-            cuts = np.flatnonzero(np.r_[len(bucket) > 0, bucket[1:] != bucket[:-1]])
-            # Column by column, and within numbers byte by byte, as that compresses well.
-            packed = [b"".join(np.ascontiguousarray(part[name]).view(np.uint8).reshape(len(part), -1).T.tobytes()
-                               for name in ENTRY.names) for part in np.split(found, cuts[1:])] if len(cuts) else []
-            yield pa.record_batch([pa.array(bucket[cuts]), pa.array(packed, pa.binary())], names=["bucket", "entries"])
-
-    def unpack(data: bytes) -> np.ndarray:
-        rows = len(data) // ENTRY.itemsize
-        found, at = np.zeros(rows, ENTRY), 0
-        for name in ENTRY.names:
-            width = ENTRY[name].itemsize
-            part = np.frombuffer(data, np.uint8, rows * width, at).reshape(width, rows).T
-            found[name] = np.ascontiguousarray(part).view(ENTRY[name]).reshape(rows)
-            at += rows * width
-        return found
+            yield pack(found, bucket)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [unpack(data) for batch in batches for data in batch.column("entries").to_pylist()]
+        parts = [unpack(data, ENTRY) for batch in batches for data in batch.column("entries").to_pylist()]
         for whole, found in zip((True, False), judge_stretches(np.concatenate(parts or [np.zeros(0, ENTRY)]))):
             for part in np.split(found, range(100_000, len(found), 100_000)):
                 yield pa.record_batch([
@@ -167,8 +161,12 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
                     pa.array(part["length"].astype(np.int32)), pa.array(part["anchor"].astype(np.int64)),
                     pa.array(np.full(len(part), whole))], names=["doc", "start", "length", "anchor", "whole"])
 
-    judged = stored(docs.select("doc", "text").mapInArrow(entries, "bucket int, entries binary")
-                    .repartition(buckets, "bucket").mapInArrow(judge, "doc long, start int, length int, anchor long, whole boolean"), "stretches")
+    fine = 4 * buckets  # every unit sends a probe, so the index has smaller buckets
+    searched = docs.select("doc", "text")
+    if indexed:
+        searched = searched.join(block_hits(docs, units, size, fine).hint("shuffle_hash"), "doc")
+    judged = stored(searched.mapInArrow(entries, "bucket int, entries binary").repartition(buckets, "bucket")
+                    .mapInArrow(judge, "doc long, start int, length int, anchor long, whole boolean"), "stretches")
 
     docs = docs.repartition(buckets, "doc")
     asked = (judged.where("NOT whole").groupBy("doc")
