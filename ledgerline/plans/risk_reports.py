@@ -236,8 +236,9 @@ GROUP BY riskIndicator
 def scores_above(history: DataFrame, threshold: float = 75) -> DataFrame:
     """Rows scoring above the threshold, highest first (reloads kept)."""
     return (history.where(F.col("riskScore") > F.lit(threshold))
-            .select("customerLpid", "riskScore", "riskIndicator")
-            .orderBy(F.col("riskScore").desc()))
+            # The key comes last, so that rows with one score can be sorted by several tasks.
+            .orderBy(F.col("riskScore").desc(), "customerLpid", "transactionDate")
+            .select("customerLpid", "riskScore", "riskIndicator"))
 
 
 def scores_above_query(spark: SparkSession, root: str, threshold: float = 75) -> DataFrame:

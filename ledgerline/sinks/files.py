@@ -31,7 +31,8 @@ CSV_EXACT = {
 
 
 # JSON text keeps timestamps to the microsecond and writes nulls.
-JSON_EXACT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+JSON_EXACT = {"ignoreNullFields": "false", **JSON_TIMES}
 
 
 def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append",
@@ -54,21 +55,14 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str
     writer.save(path)
 
 
-def cluster_for_write(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int = 1) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Cluster rows by the output partition columns before a partitioned write.
 
-    Each task then writes whole output partitions, so the file count is
-    about ``files_per_partition`` per partition instead of one per task and
-    partition.  The exchange uses the configured shuffle partition count
-    and is not coalesced, so writes stay parallel.  Raise
-    ``files_per_partition`` when single partitions are large: rows are then
-    spread over that many files by a hash of the whole row.
+    Each task then writes few output partitions, so there are few files.
+    Adaptive execution merges small partitions and splits large ones, so one
+    very frequent value is written by several tasks.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in partition_cols]
-    if files_per_partition > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
-    return df.repartition(n, *keys)
+    return df.hint("rebalance", *partition_cols)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.sinks.files import JSON_EXACT
+
 STATUS_SCHEMA = ("idempotency_key string, body string, status int, attempts int, "
                  "success boolean, error string")
 SUCCESS_CODES = (200, 201, 202)
@@ -96,7 +98,7 @@ def send_rows(df: DataFrame, url: str, method: str = "POST", headers: Mapping[st
     total over all of them.
     """
     bodies = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                                 {"ignoreNullFields": "false"}).alias("body"))
+                                 JSON_EXACT).alias("body"))
     bodies = bodies.select(F.sha2("body", 256).alias("idempotency_key"), "body")
     if parallelism:
         bodies = bodies.repartition(parallelism)

@@ -3,9 +3,10 @@
 Every job is a checkpointed streaming query.  Outputs written through
 ``foreachBatch`` go to one folder per micro-batch id, overwritten when a
 batch is replayed after a failure, so a restart neither loses nor repeats
-rows.  Redelivered events are dropped with ``dropDuplicatesWithinWatermark``
-on broker time: state for an id lives for the redelivery horizon and is
-then evicted, so state stays bounded however long the stream runs.
+rows.  Every copy of a redelivered event is stored with its place in the
+topic, and readers take the earliest one, so storing events needs no state.
+Window counts drop copies within their lateness bound, so their state stays
+bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.columns import utc_date
 from ledgerline.functions.masking import DEFAULT_POLICY, mask_map_values
+from ledgerline.operators.dedup import asc, dedup_ordered
 from ledgerline.plans.activity import ingest_records
-from ledgerline.sinks.files import Target, cluster_for_write
+from ledgerline.sinks.files import JSON_TIMES, Target, cluster_for_write
 from ledgerline.sources.files import number_lines
 from ledgerline.streaming.decode import DECODED_COLUMNS, DEAD_LETTER_COLUMNS, dead_letters, decode_check, \
     decoded_events
@@ -29,8 +31,7 @@ from ledgerline.streaming.decode import DECODED_COLUMNS, DEAD_LETTER_COLUMNS, de
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestampType int")
 RAW_TOPIC = "raw.events"
-# Redeliveries arrive up to a few days after the first copy; ids are remembered this long.
-REDELIVERY_HORIZON = "7 days"
+POSITION = ["kafka_ts", "partition", "offset"]  # the order of copies of one event
 LATENESS = "10 minutes"
 ALLOWED_TYPES = ["login", "logout", "purchase", "page_view", "click"]
 REQUIRED_FIELDS = ["event_id", "event_type", "event_ts"]
@@ -95,45 +96,55 @@ def checked_topic(messages: DataFrame, topic: str | None = RAW_TOPIC) -> DataFra
     return decode_check(rows)
 
 
-def drop_redeliveries(checked: DataFrame, horizon: str = REDELIVERY_HORIZON, unbounded: bool = False,
-                      time_col: str = "timestamp") -> DataFrame:
-    """Keep the first copy of each event id seen in broker-time order.
+def drop_redeliveries(checked: DataFrame, horizon: str, time_col: str = "timestamp") -> DataFrame:
+    """Drop copies of an event id that arrive within ``horizon`` of the first one.
 
-    Ids are remembered for ``horizon`` of ``time_col`` (broker time by
-    default).  Undecodable messages get a unique key (topic, partition,
-    offset) so none is dropped.  With ``unbounded`` ids are remembered
-    forever (state grows without limit).
+    State for an id lives that long, so later copies pass, or are dropped as late.  Use it before window counts,
+    which leave late events out anyway; for the events themselves, store every copy and read them with
+    ``read_first_copies``.  Undecodable messages are told apart by their place in the topic.
     """
     data_id = F.variant_get(F.col("__data.event_id"), "$", "string")
     key = F.when(F.col("__error").isNull(), F.concat(F.lit("id:"), data_id)).otherwise(
         F.concat_ws("/", F.lit("dead"), F.col("topic"), F.col("partition").cast("string"),
                     F.col("offset").cast("string")))
-    keyed = checked.withColumn("__dedup_key", key)
-    if unbounded:
-        return keyed.dropDuplicates(["__dedup_key"])
-    return keyed.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(["__dedup_key"])
+    return (checked.withColumn("__dedup_key", key).withWatermark(time_col, horizon)
+            .dropDuplicatesWithinWatermark(["__dedup_key"]))
 
 
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def read_batches(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """Everything a per-batch sink holds, in the given column order."""
-    return spark.read.parquet(root).select(*columns)
+def read_first_copies(spark: SparkSession, root: str, columns: Sequence[str] = DECODED_COLUMNS) -> DataFrame:
+    """Stored events without redeliveries: each id's copy with the earliest broker time, partition and offset.
+
+    This does not depend on how the stream was cut into micro-batches, nor on how late a copy came.  Write the
+    result to a table of its own to compact the stored copies.
+    """
+    copies = spark.read.parquet(root).select(*dict.fromkeys(["event_id", *POSITION, *columns]))
+    return dedup_ordered(copies, ["event_id"], [asc(c) for c in POSITION]).select(*columns)
+
+
+def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Stored dead letters, one for each message."""
+    return dedup_ordered(spark.read.parquet(root).select(*DEAD_LETTER_COLUMNS),
+                         ["original_topic", "original_partition", "original_offset"], [asc("timestamp_ms")])
 
 
 # --------------------------------------------------------------- event stream
 
 def start_event_stream(messages: DataFrame, output: str, dead_letter_output: str, settings: StreamSettings,
-                       topic: str | None = RAW_TOPIC, horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
-    """Decode, drop redeliveries and write good rows and dead letters in the same micro-batch."""
-    stream = drop_redeliveries(checked_topic(messages, topic), horizon)
+                       topic: str | None = RAW_TOPIC) -> StreamingQuery:
+    """Decode messages, and write good rows and dead letters in the same micro-batch.
+
+    Read them with ``read_first_copies`` and ``read_dead_letters``.
+    """
+    stream = checked_topic(messages, topic)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            decoded_events(batch).select(*DECODED_COLUMNS).write.mode("overwrite") \
+            decoded_events(batch).select(*DECODED_COLUMNS, "partition", "offset").write.mode("overwrite") \
                 .parquet(_batch_path(output, batch_id))
             dead_letters(batch).write.mode("overwrite").parquet(_batch_path(dead_letter_output, batch_id))
         finally:
@@ -197,13 +208,12 @@ def tumbling_count_stream(messages: DataFrame, size: str = "5 minutes") -> DataF
     return windowed_counts(events, size)
 
 
-def configured_streams(messages: DataFrame, lateness: str = LATENESS):
-    """The configured stream's two parts: checked rows after dedup, and sliding-window counts.
+def configured_count_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Sliding-window counts of allowed, complete events without redeliveries.
 
     One watermark on event time serves both stateful steps: a redelivery
     within the lateness bound is dropped by the dedup state, a later one is
-    dropped as late.  Rows lacking a required field join the dead letters;
-    only allowed types are counted and stored.
+    dropped as late.
     """
     deduped = drop_redeliveries(checked_topic(messages), lateness, time_col="__event_ts")
     events = decoded_events(deduped, keep_event_time=True)
@@ -211,21 +221,21 @@ def configured_streams(messages: DataFrame, lateness: str = LATENESS):
     for c in REQUIRED_FIELDS:
         complete = complete & F.col(c).isNotNull()
     kept = events.where(complete & F.col("event_type").isin(ALLOWED_TYPES))
-    counts = windowed_counts(kept, "5 minutes", "2 minutes", lateness=None)
-    return deduped, counts
+    return windowed_counts(kept, "5 minutes", "2 minutes", lateness=None)
 
 
 ON_ERROR_MODES = ("route_to_dlq", "skip", "fail")
 
 
-def start_configured_row_stream(deduped: DataFrame, output: str, dead_letter_output: str,
+def start_configured_row_stream(messages: DataFrame, output: str, dead_letter_output: str,
                                 settings: StreamSettings, on_error: str = "route_to_dlq") -> StreamingQuery:
     """Store allowed, complete rows partitioned by event date and type; handle the rest by ``on_error``.
 
     ``route_to_dlq`` writes undecodable and incomplete rows to the dead
     letters in the same micro-batch; ``skip`` drops them; ``fail`` stops the
     query at the first batch that has any (the batch is not committed, so a
-    restart retries it).
+    restart retries it).  No event is too late to be stored; read the rows
+    with ``read_first_copies``.
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"unknown on_error mode: {on_error}")
@@ -241,13 +251,13 @@ def start_configured_row_stream(deduped: DataFrame, output: str, dead_letter_out
             missing = events.where(~complete).select(
                 F.col("topic").alias("original_topic"), F.col("partition").alias("original_partition"),
                 F.col("offset").alias("original_offset"),
-                F.to_json(F.struct(*[F.col(c) for c in DECODED_COLUMNS])).alias("original_value"),
+                F.to_json(F.struct(*[F.col(c) for c in DECODED_COLUMNS]), JSON_TIMES).alias("original_value"),
                 F.lit("missing required field").alias("error"),
                 F.unix_millis(F.current_timestamp()).alias("timestamp_ms"))
             bad = dead_letters(batch).unionByName(missing).select(*DEAD_LETTER_COLUMNS)
             if on_error == "fail" and not bad.isEmpty():
                 raise ValueError(f"micro-batch {batch_id} holds rows that cannot be loaded")
-            rows = good.select(*DECODED_COLUMNS).withColumn("event_date", utc_date("event_ts"))
+            rows = good.select(*DECODED_COLUMNS, "partition", "offset").withColumn("event_date", utc_date("event_ts"))
             (cluster_for_write(rows, ["event_date", "event_type"])
              .write.mode("overwrite").partitionBy("event_date", "event_type")
              .parquet(_batch_path(output, batch_id)))
@@ -256,15 +266,15 @@ def start_configured_row_stream(deduped: DataFrame, output: str, dead_letter_out
         finally:
             batch.unpersist()
 
-    return settings.apply(deduped.writeStream.foreachBatch(write_batch)).start()
+    return settings.apply(checked_topic(messages).writeStream.foreachBatch(write_batch)).start()
 
 
 # ------------------------------------------------------------ masked events
 
-def masked_event_stream(messages: DataFrame, horizon: str = REDELIVERY_HORIZON, policy=DEFAULT_POLICY) -> DataFrame:
-    """Decoded, deduplicated events with payload values masked by key."""
-    events = decoded_events(drop_redeliveries(checked_topic(messages), horizon))
-    return events.select("event_id", mask_map_values("payload", policy).alias("payload"))
+def masked_event_stream(messages: DataFrame, policy=DEFAULT_POLICY) -> DataFrame:
+    """Decoded events with payload values masked by key, and their place in the topic for ``read_first_copies``."""
+    events = decoded_events(checked_topic(messages))
+    return events.select("event_id", mask_map_values("payload", policy).alias("payload"), *POSITION)
 
 
 def start_parquet_sink(stream: DataFrame, output: str, settings: StreamSettings,

@@ -93,7 +93,7 @@ def test_masked_stream_masks_payload_keys(spark, odd, tmp_path):
     out = str(tmp_path / "masked")
     S.start_parquet_sink(S.masked_event_stream(S.message_file_stream(spark, src, 1)), out,
                          S.StreamSettings(str(tmp_path / "ckpt"), available_now=True)).awaitTermination()
-    got = {r[0]: r[1] for r in spark.read.parquet(out).collect()}
+    got = {r[0]: r[1] for r in S.read_first_copies(spark, out, ["event_id", "payload"]).collect()}
     best, _ = reference_events(odd)
     assert set(got) == set(best)
     for eid, (_, _, obj) in best.items():
@@ -177,10 +177,9 @@ def test_sliding_counts(spark, odd, tmp_path):
 
 def test_configured_stream(spark, odd, tmp_path):
     src = stage(spark, odd, str(tmp_path / "in"))
-    deduped, _ = S.configured_streams(S.message_file_stream(spark, src, 1))
-    _, counts = S.configured_streams(S.message_file_stream(spark, src, 1))
+    counts = S.configured_count_stream(S.message_file_stream(spark, src, 1))
     rows, dead, out = str(tmp_path / "rows"), str(tmp_path / "dead"), str(tmp_path / "counts")
-    q1 = S.start_configured_row_stream(deduped, rows, dead, S.StreamSettings(str(tmp_path / "c1"), available_now=True))
+    q1 = S.start_configured_row_stream(S.message_file_stream(spark, src, 1), rows, dead, S.StreamSettings(str(tmp_path / "c1"), available_now=True))
     q2 = S.start_count_stream(counts, out, S.StreamSettings(str(tmp_path / "c2"), available_now=True))
     q1.awaitTermination()
     q2.awaitTermination()
@@ -190,6 +189,10 @@ def test_configured_stream(spark, odd, tmp_path):
     stored = spark.read.parquet(rows)
     assert stored.where(~F.col("event_type").isin(S.ALLOWED_TYPES)).count() == 0
     assert "event_date" in stored.columns
+    best, _ = reference_events(odd)
+    complete = {i for i, (_, _, obj) in best.items()
+                if obj.get("event_type") in S.ALLOWED_TYPES and str(obj.get("timestamp_ms", "")).isdigit()}
+    assert {r[0] for r in S.read_first_copies(spark, rows, ["event_id"]).collect()} >= complete  # late ones too
     letters = spark.read.parquet(dead).select(*DEAD_LETTER_COLUMNS)
     assert letters.count() > 0 and letters.where("error IS NULL").count() == 0
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.sinks.files import Target
 from ledgerline.streaming import jobs as S
-from ledgerline.streaming.decode import DEAD_LETTER_COLUMNS, DECODED_COLUMNS
+from ledgerline.streaming.decode import DECODED_COLUMNS
 from ledgerline.plans import activity
 
 
@@ -71,8 +71,7 @@ def event_run(spark, odd, tmp_path_factory):
     q = S.start_event_stream(S.message_file_stream(spark, src, 1), str(base / "out"), str(base / "dead"),
                              S.StreamSettings(str(base / "ckpt"), available_now=True))
     q.awaitTermination()
-    return base, S.read_batches(spark, str(base / "out"), DECODED_COLUMNS), \
-        S.read_batches(spark, str(base / "dead"), DEAD_LETTER_COLUMNS)
+    return base, S.read_first_copies(spark, str(base / "out")), S.read_dead_letters(spark, str(base / "dead"))
 
 
 def test_event_stream_keeps_earliest_copy_per_id(event_run, odd):
@@ -117,13 +116,31 @@ def test_restart_resumes_without_loss_or_repeats(spark, odd, tmp_path, event_run
     S.start_event_stream(S.message_file_stream(spark, f"{folder}/*", 1), out, dead, settings).awaitTermination()
     stage(spark, odd, folder)
     S.start_event_stream(S.message_file_stream(spark, f"{folder}/*", 1), out, dead, settings).awaitTermination()
-    resumed = S.read_batches(spark, out, DECODED_COLUMNS)
+    resumed = S.read_first_copies(spark, out)
     assert resumed.count() == whole.count()
     flat = [F.array_sort(F.map_entries("payload")).alias("payload") if c == "payload" else c
             for c in DECODED_COLUMNS]
     assert resumed.select(flat).exceptAll(whole.select(flat)).count() == 0
 
 
+@pytest.mark.parametrize("batches", [1, 4])
+def test_late_redelivery_and_dead_letters_do_not_depend_on_batches(spark, tmp_path, batches):
+    # Messages made up for this test: a copy after 14 days, one of another partition, and a broken value.
+    start = dt.datetime(2025, 1, 1)
+    values = [(b'{"event_id": "a", "event_type": "first"}', 0, 0, 1), (b'{"event_id": "a", "event_type": "second"}', 0, 1, 0),
+              (b'{"event_id": "a", "event_type": "third"}', 14, 0, 2), (b'{"event_id": ', 1, 0, 3)]
+    rows = [(None, value, "raw.events", part, at, start + dt.timedelta(days=days), 0) for value, days, part, at in values]
+    order = [2, 1, 3, 0]  # not the order of broker times
+    for i in range(batches):
+        part = [rows[j] for j in order[i * 4 // batches:(i + 1) * 4 // batches]]
+        spark.createDataFrame(part, S.MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"in/{i}"))
+    out, dead = str(tmp_path / "out"), str(tmp_path / "dead")
+    S.start_event_stream(S.message_file_stream(spark, str(tmp_path / "in/*"), 1), out, dead,
+                         S.StreamSettings(str(tmp_path / "ckpt"), available_now=True)).awaitTermination()
+    assert [tuple(r) for r in S.read_first_copies(spark, out, ["event_id", "event_type"]).collect()] == [("a", "first")]
+    assert [r["original_offset"] for r in S.read_dead_letters(spark, dead).collect()] == [3]
+
+
 def test_tumbling_counts_bounded_by_all_events(spark, odd, tmp_path):
     src = stage(spark, odd, str(tmp_path / "in"))
     out = str(tmp_path / "counts")
