@@ -58,8 +58,9 @@ def scd2_merge(current: DataFrame, incoming: DataFrame, business_key: str, attri
     day = F.lit(logical_date).cast("date")
     dim_cols = current.columns
     types = dict(current.dtypes)
-    closed = current.where(~F.col(current_col))
-    live = current.where(F.col(current_col))
+    is_live = F.coalesce(F.col(current_col), F.lit(False))  # a version without the flag passes through as it is
+    closed = current.where(~is_live)
+    live = current.where(is_live)
     inc = incoming.select([F.col(business_key).alias("i_key")] + [F.col(a).alias(f"i_{a}") for a in attributes])
     inc_keys = inc.select("i_key")
 
@@ -136,7 +137,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_col
 
     ``source`` must hold one row per key.  An incoming null overwrites (the
     presence of the source row decides, not the value).  Columns the source
-    lacks are null on inserted rows.
+    lacks are null on inserted rows, but a column to update must be there.
 
     The target is never shuffled as a whole: rows whose key is absent from
     the source pass through an anti join, matched rows are rewritten from
@@ -144,6 +145,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_col
     hash the (usually small) source side for all three joins.
     """
     keys = list(keys)
+    absent = [c for c in update_cols if c not in source.columns]
+    if absent:
+        raise ValueError(f"columns to update are missing from the source: {absent}")
     types = dict(target.dtypes)
     s = source.select([F.col(k) for k in keys] +
                       [F.col(c).alias(f"__s_{c}") for c in source.columns if c not in keys])
@@ -151,8 +155,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], update_col
     matched = target.join(s, on=keys, how="inner")
     updated = matched.select([
         F.col(c) if c in keys else
-        (F.col(f"__s_{c}") if c in update_cols and c in source.columns else
-         F.lit(None) if c in update_cols else F.col(c)).cast(types[c]).alias(c)
+        (F.col(f"__s_{c}") if c in update_cols else F.col(c)).cast(types[c]).alias(c)
         for c in target.columns])
     fresh = s.join(matched.select(*keys), on=keys, how="left_anti")
     inserted = fresh.select([

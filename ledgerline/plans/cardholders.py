@@ -8,6 +8,7 @@ last).
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,12 +142,13 @@ def mask_email_domain_query(spark: SparkSession, root: str) -> DataFrame:
     return _masked(spark, root, {"email": M.mask_email_domain})
 
 
-# A fixed 256-bit key for the encryption example; real jobs pass their own key.
-EXAMPLE_KEY = "0123456789abcdef0123456789abcdef"
+def mask_encrypt_query(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Encrypted email and card number (AES-GCM, base64); ``mask_decrypt`` recovers them with the same key.
 
-
-def mask_encrypt_query(spark: SparkSession, root: str, key: str = EXAMPLE_KEY) -> DataFrame:
-    """Encrypted email and card number (AES-GCM, base64); ``mask_decrypt`` recovers them."""
+    Pass a key of 16, 24 or 32 characters.  Without one, a random key is used and forgotten, so nobody can
+    recover the values.
+    """
+    key = key or secrets.token_hex(16)
     return _masked(spark, root, {"email": lambda c: M.mask_encrypt(c, key),
                                  "credit_card": lambda c: M.mask_encrypt(c, key)})
 

@@ -56,7 +56,6 @@ WHERE t.risk_trigger_date >= TIMESTAMPTZ '2025-02-14 00:00:00+00'
   AND t.risk_score > 10 AND c.is_active
   AND p.transaction_status IS NOT NULL AND p.transaction_status NOT IN ('CANCELLED', 'FAILED')
 ORDER BY riskScore DESC, riskTriggerDate DESC, customerLpid
-LIMIT 1000000
 """
 
 

@@ -40,7 +40,7 @@ FEED_COLUMNS = ["customerLpid", "custcardTokens", "riskScore", "riskTriggerDate"
                 "transactionAmount", "transactionDate", "merchantCategory", "createdAt", "processedAt",
                 "processDate", "pipelineVersion", "dataQuality"]
 DAILY_COLUMNS = [c for c in FEED_COLUMNS if c != "createdAt"]
-EXTRACT_LIMIT = 1_000_000
+DAILY_LIMIT = 1_000_000  # triggers that one scheduled run loads, the highest scores first
 
 
 def finish_risk_rows(df: DataFrame, process_date: _dt.date, processed_at: _dt.datetime) -> DataFrame:
@@ -143,13 +143,13 @@ DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM risk_feed"
 
 def risk_trigger_extract(cardholders: DataFrame, triggers: DataFrame, payments: DataFrame,
                          merchants: DataFrame, day: _dt.date, min_score: float = 10,
-                         excluded_status=("CANCELLED", "FAILED"), limit: int = EXTRACT_LIMIT) -> DataFrame:
+                         excluded_status=("CANCELLED", "FAILED"), limit: int | None = None) -> DataFrame:
     """The day's qualifying triggers with customer, payment and merchant fields, banded and ranked.
 
     Filters are applied to each table before its join so they reach the
     scans; the trigger day is a range on the timestamp so Parquet row
     groups outside it are skipped.  Ranked by score, trigger time
-    (both descending) and customer, and cut at ``limit`` rows.
+    (both descending) and customer, and cut at ``limit`` rows if there is one.
     """
     start = _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
     end = start + _dt.timedelta(days=1)
@@ -171,14 +171,14 @@ def risk_trigger_extract(cardholders: DataFrame, triggers: DataFrame, payments:
         F.col("transaction_amount").alias("transactionAmount"),
         utc_date("transaction_date").alias("transactionDate"),
         F.col("merchant_category").alias("merchantCategory"))
-    return (rows.orderBy(F.col("riskScore").desc_nulls_last(), F.col("riskTriggerDate").desc_nulls_last(),
-                         F.col("customerLpid").asc_nulls_last())
-            .limit(limit))
+    ranked = rows.orderBy(F.col("riskScore").desc_nulls_last(), F.col("riskTriggerDate").desc_nulls_last(),
+                          F.col("customerLpid").asc_nulls_last())
+    return ranked if limit is None else ranked.limit(limit)
 
 
 def risk_daily_rows(cardholders, triggers, payments, merchants, day: _dt.date,
                     processed_at: _dt.datetime) -> DataFrame:
-    extract = risk_trigger_extract(cardholders, triggers, payments, merchants, day)
+    extract = risk_trigger_extract(cardholders, triggers, payments, merchants, day, limit=DAILY_LIMIT)
     return finish_risk_rows(extract, day, processed_at).select(*DAILY_COLUMNS)
 
 

@@ -28,9 +28,6 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Top-k reports above this many rows sort in range partitions and take the
-    # first rows, rather than funnelling every task's top rows into one task.
-    "spark.sql.execution.topKSortFallbackThreshold": "100000",
     "spark.ui.enabled": "false",
 }
 

@@ -17,17 +17,21 @@ CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
 def prepare_rows(df: DataFrame, primary_key: Sequence[str]) -> DataFrame:
-    """Lower-case column names and drop rows whose primary key has a null (CQL rejects them)."""
-    out = df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
-    keys = [k.lower() for k in primary_key]
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return out.where(cond)
+    """The rows that a CQL table takes, with lower-case column names; ``rejected_rows`` gives the others."""
+    return _lower_case(df).dropna(subset=[k.lower() for k in primary_key])
+
+
+def rejected_rows(df: DataFrame, primary_key: Sequence[str]) -> DataFrame:
+    """The rows that a CQL table rejects, as their primary key has a null.  Store them to lose none."""
+    return _lower_case(df).where(" OR ".join(f"`{k.lower()}` IS NULL" for k in primary_key))
+
+
+def _lower_case(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
 
 
 def insert_rows(df: DataFrame, keyspace: str, table: str, primary_key: Sequence[str],
                 options: Mapping[str, str] | None = None, mode: str = "append") -> None:
-    """Insert every row into ``keyspace.table`` (an upsert by primary key in CQL)."""
+    """Insert every row with a full primary key into ``keyspace.table`` (an upsert by primary key in CQL)."""
     (prepare_rows(df, primary_key).write.format(CASSANDRA_FORMAT).mode(mode)
      .options(keyspace=keyspace, table=table, **dict(options or {})).save())

@@ -2,8 +2,8 @@
 
 Each row becomes one JSON request.  The JSON body is built JVM-side with
 ``to_json``; only the sending runs in Python, inside ``mapInPandas`` on the
-executors, one Arrow batch at a time.  The rate limit is split across the
-partitions, failed requests are retried with exponential backoff, and the
+executors, one Arrow batch at a time.  The rate limit is split across a
+set number of sending tasks, failed requests are retried with exponential backoff, and the
 result is one status row per input row.  Every request carries an
 idempotency key (a digest of its body) so a retried task does not create
 duplicates at a receiver that honours it.
@@ -91,19 +91,18 @@ def _sender(url: str, method: str, headers: Mapping[str, str], transport: Transp
 def send_rows(df: DataFrame, url: str, method: str = "POST", headers: Mapping[str, str] | None = None,
               transport: Transport | None = None, rate_per_second: float = 2000.0, max_retries: int = 3,
               backoff: float = 0.5, timeout: float = 10.0, dry_run: bool = False,
-              fail_fast: bool = False, parallelism: int | None = None) -> DataFrame:
+              fail_fast: bool = False, parallelism: int = 16) -> DataFrame:
     """One JSON request per row; returns ``STATUS_SCHEMA`` rows (lazy: sending happens on write).
 
-    ``parallelism`` sets the number of sending tasks; the rate limit is the
-    total over all of them.
+    ``parallelism`` sets the number of sending tasks, however many partitions
+    the rows come in; the rate limit is the total over all of them, so the
+    cluster should run that many tasks at once.
     """
     bodies = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                                  JSON_EXACT).alias("body"))
     bodies = bodies.select(F.sha2("body", 256).alias("idempotency_key"), "body")
-    if parallelism:
-        bodies = bodies.repartition(parallelism)
-    tasks = parallelism or bodies.rdd.getNumPartitions()
-    fn = _sender(url, method, headers or {}, transport, rate_per_second / max(1, tasks),
+    bodies = bodies.repartition(parallelism)
+    fn = _sender(url, method, headers or {}, transport, rate_per_second / parallelism,
                  max_retries, backoff, timeout, dry_run, fail_fast)
     return bodies.mapInPandas(fn, STATUS_SCHEMA)
 

@@ -161,3 +161,11 @@ def test_rest_dry_run_sends_nothing(spark, odd):
     out = exports.sink_rest_query(spark, odd)
     assert out.where("attempts <> 0 OR success").count() == 0
     assert out.count() == spark.read.parquet(f"{odd}/risk_history.parquet").count()
+
+
+def test_rows_without_a_full_key_are_kept_aside(spark):
+    from ledgerline.sinks import cassandra
+
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (3, None)], "Id int, Name string")
+    assert [r.id for r in cassandra.prepare_rows(rows, ["Id"]).collect()] == [1, 3]
+    assert [r.name for r in cassandra.rejected_rows(rows, ["Id"]).collect()] == ["b"]

@@ -88,9 +88,10 @@ def test_mask_table_applies_policy_only_where_masking_applies(spark, odd):
 
 
 def test_encrypt_round_trip(spark, odd):
-    enc = ch.mask_encrypt_query(spark, odd)
+    key = "made-up key for this test only!!"
+    enc = ch.mask_encrypt_query(spark, odd, key)
     clear = spark.read.parquet(f"{odd}/cardholders.parquet").select("customer_id", "email")
-    back = enc.select("customer_id", M.mask_decrypt("email", ch.EXAMPLE_KEY).alias("email"))
+    back = enc.select("customer_id", M.mask_decrypt("email", key).alias("email"))
     assert back.exceptAll(clear).count() == 0 and clear.exceptAll(back).count() == 0
     assert enc.join(clear, ["customer_id", "email"]).where(F.col("email").isNotNull()).count() == 0
 

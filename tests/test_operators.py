@@ -5,6 +5,7 @@ import datetime as dt
 import io
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions import columns as C
@@ -201,3 +202,13 @@ def test_topic_fields(spark):
                                "topic string, partition int, offset bigint, value binary")
     got = {r[2]: (r[3], r[4]) for r in validate_topic_fields(df).collect()}
     assert got == {0: (True, []), 1: (False, ["metadata"]), 2: (True, []), 3: (False, None)}
+
+
+def test_upsert_needs_its_columns_and_versions_without_flag_stay(spark):
+    target = spark.createDataFrame([(1, "a")], "id int, name string")
+    with pytest.raises(ValueError, match="name"):
+        history.upsert(target, target.select("id"), ["id"], ["name"])
+    versions = spark.createDataFrame([(1, "a", None, None, None)],
+                                     "id int, name string, effective_date date, expiry_date date, is_current boolean")
+    merged = history.scd2_merge(versions, target.where("id > 1"), "id", ["name"], dt.date(2025, 1, 1))
+    assert merged.count() == 1
