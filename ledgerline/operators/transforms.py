@@ -226,24 +226,6 @@ def cache_named(df: DataFrame, name: str, registry: dict[str, DataFrame]) -> Dat
     return cached
 
 
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy row-wise work (JSON parsing) at least one task per core.
-
-    A small input can arrive as a single file split, which would parse on
-    one core; it is then spread round-robin.  Inputs already split into at
-    least that many partitions, as any large table is, pass unchanged, so
-    no shuffle is added at scale.  Streams pass unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect) keep the input as it is
-        return df
-    return df.repartition(target) if current < target else df
-
-
 def select_where(df: DataFrame, condition: Column, columns: Iterable[Column | str]) -> DataFrame:
     """Project ``columns`` of the rows where ``condition`` holds, evaluating each column once.
 

@@ -135,14 +135,29 @@ def backfill_batch(raw: DataFrame, calendar: DataFrame, first: _dt.date, last: _
     return dedup_by_key(out, ["event_id", "batch_date"]).select(*BATCH_COLUMNS)
 
 
+def run_backfill(spark: SparkSession, raw: DataFrame, calendar: DataFrame, first: _dt.date, last: _dt.date,
+                 output: str, now: _dt.datetime | None = None, calendar_key: str = "IN") -> DataFrame:
+    """Run the backfill into ``output``, replacing every date of the range, and return all stored rows.
+
+    One write replaces the partitions that have rows.  Dates that still hold rows of an earlier run, of a type or
+    day that is now gone, are then written anew as a whole.
+    """
+    instant = run_instant(now)
+    batch = backfill_batch(raw, calendar, first, last, instant, calendar_key)
+    write_batch(batch, output)
+    stored = read_batch(spark, output, _BATCH_SCHEMA)
+    old = (stored.where(F.col("event_date").between(F.lit(as_date(first)), F.lit(as_date(last)))
+                        & (F.col("processed_at") != F.lit(instant))).select("event_date").distinct().collect())
+    for row in old:
+        write_day(batch.where(F.col("event_date") == F.lit(row.event_date)), output, row.event_date)
+    return read_batch(spark, output, _BATCH_SCHEMA) if old else stored
+
+
 def job_backfill_batch_query(spark: SparkSession, root: str, first: _dt.date = _dt.date(2025, 1, 1),
                              last: _dt.date = _dt.date(2025, 1, 31), calendar_key: str = "IN",
                              output: str | None = None, now: _dt.datetime | None = None) -> DataFrame:
-    target = output or work_folder(spark, "backfill")
-    batch = backfill_batch(read_table(spark, root, "raw_events"), read_table(spark, root, "holiday_calendar"),
-                           first, last, run_instant(now), calendar_key)
-    write_batch(batch, target)
-    return read_batch(spark, target, _BATCH_SCHEMA)
+    return run_backfill(spark, read_table(spark, root, "raw_events"), read_table(spark, root, "holiday_calendar"),
+                        first, last, output or work_folder(spark, "backfill"), now, calendar_key)
 
 
 # --------------------------------------------------------- plain date scans

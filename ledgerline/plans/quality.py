@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.aggregates import null_profile
@@ -136,13 +136,20 @@ def quality_gate(loaded: DataFrame, process_date: _dt.date) -> DataFrame:
     The verdict is PASSED only when no score is null.
     """
     day = loaded.where(F.col("processDate") == F.lit(as_date(process_date)).cast("date"))
-    figures = day.agg(F.count(F.lit(1)).alias("total_records"),
-                      F.count_distinct("customerLpid").alias("unique_customers"),
-                      F.count_if(F.col("riskScore").isNull()).alias("null_scores"),
-                      F.count_if(F.col("riskIndicator") == "HIGH").alias("high_risk_count"))
-    return figures.select(
-        F.lit(as_date(process_date)).cast("date").alias("processDate"), "*",
-        F.when(F.col("null_scores") == 0, F.lit("PASSED")).otherwise(F.lit("FAILED")).alias("status"))
+    return _gate(day.groupBy()).select(F.lit(as_date(process_date)).cast("date").alias("processDate"), "*")
+
+
+def quality_gate_by_day(loaded: DataFrame) -> DataFrame:
+    """The quality gate of every process date that has rows."""
+    return _gate(loaded.groupBy("processDate"))
+
+
+def _gate(groups: GroupedData) -> DataFrame:
+    figures = groups.agg(F.count(F.lit(1)).alias("total_records"),
+                         F.count_distinct("customerLpid").alias("unique_customers"),
+                         F.count_if(F.col("riskScore").isNull()).alias("null_scores"),
+                         F.count_if(F.col("riskIndicator") == "HIGH").alias("high_risk_count"))
+    return figures.withColumn("status", F.when(F.col("null_scores") == 0, F.lit("PASSED")).otherwise(F.lit("FAILED")))
 
 
 def orphan_check(loaded: DataFrame) -> DataFrame:
@@ -161,6 +168,19 @@ def duplicate_key_check(loaded: DataFrame, process_date: _dt.date | None = None)
             .where(F.col("row_count") > 1).withColumn("status", F.lit("WARNING")))
 
 
+def orphan_rows_by_day(loaded: DataFrame) -> DataFrame:
+    """For every process date its rows with a null customer or transaction date; any is an ERROR."""
+    lacking = F.col("customerLpid").isNull() | F.col("transactionDate").isNull()
+    return (loaded.groupBy("processDate").agg(F.count_if(lacking).alias("orphan_rows"))
+            .withColumn("status", F.when(F.col("orphan_rows") > 0, F.lit("ERROR")).otherwise(F.lit("OK"))))
+
+
+def duplicate_keys_by_day(loaded: DataFrame) -> DataFrame:
+    """Key groups with more than one row on a process date; each is a WARNING."""
+    return (loaded.groupBy("processDate", *RISK_KEY).agg(F.count(F.lit(1)).alias("row_count"))
+            .where(F.col("row_count") > 1).withColumn("status", F.lit("WARNING")))
+
+
 def step_metrics(df: DataFrame, step: str, step_type: str):
     """Attach a row counter to a step; read ``observation.get`` after the next action.
 

@@ -22,10 +22,11 @@ from ledgerline.operators.dedup import desc, dedup_ordered
 from ledgerline.operators.maintenance import archive_candidates, new_rows
 from ledgerline.operators.transforms import (RISK_FILL_DEFAULTS, add_risk_audit_columns, cast_numeric,
                                              conform_risk_schema, fill_nulls, normalize_columns)
-from ledgerline.plans.quality import duplicate_key_check, orphan_check, quality_gate
+from ledgerline.plans.quality import (duplicate_key_check, duplicate_keys_by_day, orphan_check, orphan_rows_by_day,
+                                      quality_gate, quality_gate_by_day)
 from ledgerline.plans.risk_reports import top_high_risk_customers
 from ledgerline.session import as_date, run_instant, work_folder
-from ledgerline.sinks.files import write_audit_extract
+from ledgerline.sinks.files import cluster_for_write, write_audit_extract
 from ledgerline.sinks.rest import send_and_record
 from ledgerline.sources.files import read_table, scan_dated
 from ledgerline.sources.jdbc import scan_with_fallback
@@ -77,8 +78,8 @@ class Delivery:
 
 def replace_process_date(rows: DataFrame, table_path: str, process_date: _dt.date) -> DataFrame:
     """Store one process date's rows in the risk table, replacing that date, and return them as stored."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("processDate")
-     .parquet(table_path))
+    (rows.drop("processDate").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .parquet(f"{table_path}/processDate={process_date}"))
     return (rows.sparkSession.read.schema(rows.schema).parquet(table_path)
             .where(F.col("processDate") == F.lit(process_date)).select(*rows.columns))
 
@@ -107,7 +108,8 @@ def job_risk_triggers(spark: SparkSession, fallback_root: str, process_date: _dt
     """Load one day's trigger file: database source first, the file as fallback."""
     feed = scan_with_fallback(primary, lambda: read_table(spark, fallback_root, "risk_feed"))
     read_obs = Observation("trigger_file_rows")
-    feed = feed.observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    # The date goes first, as a counter keeps later filters from the scan.
+    feed = scan_dated(feed, as_date(process_date), "feed_date").observe(read_obs, F.count(F.lit(1)).alias("rows"))
     rows = risk_trigger_rows(feed, as_date(process_date), run_instant(now))
     load_obs = Observation("risk_rows")
     report = deliver(rows.observe(load_obs, F.count(F.lit(1)).alias("rows")), delivery, as_date(process_date))
@@ -141,18 +143,17 @@ DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM risk_feed"
 
 # ------------------------------------------------------- scheduled risk run
 
-def risk_trigger_extract(cardholders: DataFrame, triggers: DataFrame, payments: DataFrame,
-                         merchants: DataFrame, day: _dt.date, min_score: float = 10,
-                         excluded_status=("CANCELLED", "FAILED"), limit: int | None = None) -> DataFrame:
-    """The day's qualifying triggers with customer, payment and merchant fields, banded and ranked.
+def qualifying_triggers(cardholders: DataFrame, triggers: DataFrame, payments: DataFrame, merchants: DataFrame,
+                        first: _dt.date, last: _dt.date, min_score: float = 10,
+                        excluded_status=("CANCELLED", "FAILED")) -> DataFrame:
+    """Qualifying triggers of the days from ``first`` to ``last``, with customer, payment and merchant fields, banded.
 
     Filters are applied to each table before its join so they reach the
-    scans; the trigger day is a range on the timestamp so Parquet row
-    groups outside it are skipped.  Ranked by score, trigger time
-    (both descending) and customer, and cut at ``limit`` rows if there is one.
+    scans; the trigger days are a range on the timestamp so Parquet row
+    groups outside it are skipped.
     """
-    start = _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
-    end = start + _dt.timedelta(days=1)
+    start = _dt.datetime(first.year, first.month, first.day, tzinfo=_dt.timezone.utc)
+    end = _dt.datetime(last.year, last.month, last.day, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=1)
     t = (triggers.where((F.col("risk_trigger_date") >= F.lit(start)) & (F.col("risk_trigger_date") < F.lit(end))
                         & (F.col("risk_score") > F.lit(min_score)))
          .select("customer_id", "transaction_id", "risk_score", "risk_trigger_date"))
@@ -162,7 +163,7 @@ def risk_trigger_extract(cardholders: DataFrame, triggers: DataFrame, payments:
          .select("transaction_id", "merchant_id", "transaction_amount", "transaction_date"))
     m = merchants.select("merchant_id", "merchant_category")
     joined = t.join(c, "customer_id", "inner").join(p, "transaction_id", "inner").join(m, "merchant_id", "left")
-    rows = joined.select(
+    return joined.select(
         F.col("customer_lpid").alias("customerLpid"),
         F.col("card_token").alias("custcardTokens"),
         F.col("risk_score").alias("riskScore"),
@@ -171,6 +172,16 @@ def risk_trigger_extract(cardholders: DataFrame, triggers: DataFrame, payments:
         F.col("transaction_amount").alias("transactionAmount"),
         utc_date("transaction_date").alias("transactionDate"),
         F.col("merchant_category").alias("merchantCategory"))
+
+
+def risk_trigger_extract(cardholders: DataFrame, triggers: DataFrame, payments: DataFrame,
+                         merchants: DataFrame, day: _dt.date, min_score: float = 10,
+                         excluded_status=("CANCELLED", "FAILED"), limit: int | None = None) -> DataFrame:
+    """The day's qualifying triggers, ranked by score, trigger time (both descending) and customer.
+
+    They are cut at ``limit`` rows if there is one.
+    """
+    rows = qualifying_triggers(cardholders, triggers, payments, merchants, day, day, min_score, excluded_status)
     ranked = rows.orderBy(F.col("riskScore").desc_nulls_last(), F.col("riskTriggerDate").desc_nulls_last(),
                           F.col("customerLpid").asc_nulls_last())
     return ranked if limit is None else ranked.limit(limit)
@@ -211,6 +222,49 @@ def job_risk_daily_query(spark: SparkSession, root: str, day: _dt.date = DEFAULT
     return run_risk_daily(spark, root, day, work_folder(spark, "risk_daily"), now)["loaded"]
 
 
+def risk_backfill_rows(cardholders: DataFrame, triggers: DataFrame, payments: DataFrame, merchants: DataFrame,
+                       first: _dt.date, last: _dt.date, processed_at: _dt.datetime) -> DataFrame:
+    """The daily run's rows for each trigger day of a range, in one pass and without its row limit.
+
+    Each day stands alone: a customer and transaction date that triggered on two days has a row under each.
+    """
+    rows = qualifying_triggers(cardholders, triggers, payments, merchants, first, last)
+    rows = (add_risk_audit_columns(rows, first, processed_at)
+            .withColumn("processDate", utc_date("riskTriggerDate")))
+    rows = dedup_ordered(rows, [*RISK_KEY, "processDate"], SURVIVOR_ORDER)
+    return fill_nulls(rows, RISK_FILL_DEFAULTS).select(*DAILY_COLUMNS)
+
+
+def run_risk_backfill(spark: SparkSession, root: str, first: _dt.date, last: _dt.date, base: str,
+                      now: _dt.datetime | None = None) -> DataFrame:
+    """Load a range of days into the risk table, replacing each, then check every day and write the audit extract."""
+    first, last, instant = as_date(first), as_date(last), run_instant(now)
+    rows = risk_backfill_rows(*(read_table(spark, root, name) for name in
+                                ("cardholders", "risk_triggers", "payments", "merchants")), first, last, instant)
+    table = f"{base}/risk_table"
+    (cluster_for_write(rows, ["processDate"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("processDate").parquet(table))
+
+    def stored() -> DataFrame:
+        return (spark.read.schema(rows.schema).parquet(table)
+                .where(F.col("processDate").between(F.lit(first), F.lit(last))).select(*DAILY_COLUMNS))
+
+    # Days that no longer have any trigger still hold the rows of an earlier run.
+    for old in stored().where(F.col("processedAt") != F.lit(instant)).select("processDate").distinct().collect():
+        replace_process_date(spark.createDataFrame([], rows.schema), table, old.processDate)
+    loaded = stored()
+    quality_gate_by_day(loaded).write.mode("overwrite").parquet(f"{base}/checks/quality_gate")
+    for name, check in (("orphans", orphan_rows_by_day(loaded)), ("duplicates", duplicate_keys_by_day(loaded))):
+        check.write.mode("overwrite").parquet(f"{base}/checks/{name}")
+    write_audit_extract(loaded, f"{base}/audit_extract")
+    return loaded
+
+
+def job_risk_backfill_query(spark: SparkSession, root: str, first: _dt.date = _dt.date(2025, 1, 1),
+                            last: _dt.date = _dt.date(2025, 3, 31), now: _dt.datetime | None = None) -> DataFrame:
+    return run_risk_backfill(spark, root, first, last, work_folder(spark, "risk_backfill"), now)
+
+
 # -------------------------------------------------------- change auditing
 
 def latest_stored_rows(history: DataFrame) -> DataFrame:
@@ -236,7 +290,8 @@ def risk_change_audit_query(spark: SparkSession, root: str, process_date: _dt.da
     """Changes a day's trigger file makes to stored rows, appended to the change audit table."""
     instant = run_instant(now)
     new = risk_trigger_rows(read_table(spark, root, "risk_feed"), as_date(process_date), instant)
-    old = latest_stored_rows(read_table(spark, root, "risk_history"))
+    history = read_table(spark, root, "risk_history").join(new.select(*RISK_KEY).distinct(), RISK_KEY, "left_semi")
+    old = latest_stored_rows(history)
     target = output or work_folder(spark, "risk_change_audit")
     risk_changes(old, new, instant).write.mode("append").parquet(target)
     return spark.read.parquet(target)

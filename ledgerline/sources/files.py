@@ -11,7 +11,7 @@ import datetime as _dt
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,30 +124,42 @@ def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in special else ch for ch in text)
 
 
-def number_lines(files: DataFrame, directory: str) -> DataFrame:
-    """Whole-file text rows ``(path, value)`` as ``(file_name, line_no, line)``.
+def text_lines(reader, directory: str, glob: str = "*.jsonl") -> DataFrame:
+    """Lines of the text files under a folder, with their file and the start of the file block they were read from.
 
-    ``file_name`` is the path relative to ``directory``; lines are numbered
-    from 1; a trailing carriage return is dropped from each line.
+    ``reader`` is ``spark.read`` or ``spark.readStream``.  ``file_name`` is the path relative to ``directory``.
     """
-    prefix = directory.rstrip("/") + "/"
-    plain = prefix.replace("file://", "").replace("file:", "")
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:(//)?", ""), "^" + _regex_escape(plain), "")
-    lines = files.select(rel.alias("file_name"), F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.regexp_replace("line", "\r$", "").alias("line"))
+    plain = directory.rstrip("/").replace("file://", "").replace("file:", "") + "/"
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    return (reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", glob).load(directory)
+            .select(F.regexp_replace(path, "^" + _regex_escape(plain), "").alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Rows of ``text_lines`` as ``(file_name, line_no, line)``, numbered from 1 in each file.
+
+    Large files are read in blocks by many tasks.  A line's number is its place in its block plus the lines of the
+    file's earlier blocks, so no task needs a whole file.  A trailing carriage return is dropped from each line.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
+    earlier = (Window.partitionBy("file_name").orderBy("block")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    starts = blocks.select("file_name", "block", (F.sum("rows").over(earlier) - F.col("rows") - F.col("first") + 1)
+                           .alias("shift"))
+    return (placed.join(starts, ["file_name", "block"])
+            .select("file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"),
+                    F.regexp_replace("line", "\r$", "").alias("line")))
 
 
 def read_jsonl_lines(spark: SparkSession, directory: str, glob: str = "*.jsonl") -> DataFrame:
     """JSON Lines files under a folder (recursively) as numbered text lines.
 
-    Each file is read whole, so line numbers are exact; parse the lines
-    with ``plans.activity`` to type, validate or quarantine them.
+    Parse the lines with ``plans.activity`` to type, validate or quarantine them.
     """
-    files = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", glob).load(directory)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    return number_lines(files, directory)
+    return number_lines(text_lines(spark.read, directory, glob))
 
 
 def format_for_path(path: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import epoch_millis_to_timestamp, json_is_object, json_object_is_valid
-from ledgerline.operators.transforms import select_where, spread_rows
+from ledgerline.operators.transforms import select_where
 
 # Fields of a raw event message value.
 EVENT_SCHEMA = ("event_id variant, event_type string, source_system string, timestamp_ms string, "
@@ -42,7 +42,7 @@ def decode_check(messages: DataFrame) -> DataFrame:
     """Add ``__text``, ``__data`` (parsed value), ``__event_ts`` and ``__error`` (null when decodable)."""
     # Each check is its own column and later steps refer to it, so the
     # optimizer evaluates every parse once per message.
-    with_text = spread_rows(messages).withColumn("__text", _text(F.col("value")))
+    with_text = messages.withColumn("__text", _text(F.col("value")))
     flags = with_text.withColumns({"__utf8": F.coalesce(F.is_valid_utf8(F.col("__text")), F.lit(False)),
                                    "__object": json_object_is_valid(F.col("__text"))})
     parsed = flags.withColumn("__data", F.when(F.col("__utf8") & F.col("__object"),
@@ -108,7 +108,7 @@ def validate_topic_fields(messages: DataFrame, registry: dict[str, list[str]] =
     text = _text(F.col("value"))
     is_object = F.is_valid_utf8(text) & json_is_object(text)
     keys = F.json_object_keys(text)
-    j = spread_rows(messages).join(reg, F.col("topic") == F.col("__topic"), "left")
+    j = messages.join(reg, F.col("topic") == F.col("__topic"), "left")
     missing = F.array_sort(F.array_except(F.coalesce(F.col("__fields"), F.array().cast("array<string>")),
                                           F.coalesce(keys, F.array().cast("array<string>"))))
     ok = F.coalesce(is_object, F.lit(False))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from ledgerline.functions.masking import DEFAULT_POLICY, mask_map_values
 from ledgerline.operators.dedup import asc, dedup_ordered
 from ledgerline.plans.activity import ingest_records
 from ledgerline.sinks.files import JSON_TIMES, Target, cluster_for_write
-from ledgerline.sources.files import number_lines
+from ledgerline.sources.files import number_lines, text_lines
 from ledgerline.streaming.decode import DECODED_COLUMNS, DEAD_LETTER_COLUMNS, dead_letters, decode_check, \
     decoded_events
 
@@ -74,18 +74,14 @@ def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def jsonl_file_stream(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving ``*.jsonl`` files under a folder as ``(file_name, line_no, line)`` rows.
+    """Lines of arriving ``*.jsonl`` files under a folder, as ``text_lines`` gives them.
 
-    Each file is read whole and split into numbered lines; ``file_name`` is
-    the path relative to the folder.  Each file is picked up once, tracked
-    by the query checkpoint.
+    Each file is picked up once, tracked by the query checkpoint.
     """
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl"))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(directory).select(F.col("_metadata.file_path").alias("path"), "value")
-    return number_lines(files, directory)
+    return text_lines(reader, directory)
 
 
 # ------------------------------------------------------------ transformations
@@ -283,16 +279,19 @@ def start_parquet_sink(stream: DataFrame, output: str, settings: StreamSettings,
     return start_sink(stream, "parquet", output, settings, partition_by)
 
 
-STREAM_SINK_FORMATS = ("parquet", "json", "csv", "orc", "delta", "console")
+STREAM_SINK_FORMATS = ("parquet", "json", "csv", "orc", "delta", "kafka", "console")
 
 
 def start_sink(stream: DataFrame, fmt: str, output: str | None, settings: StreamSettings,
-               partition_by: Sequence[str] = ()) -> StreamingQuery:
-    """Checkpointed append of a stream to a file format, delta (connector needed) or the console."""
+               partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> StreamingQuery:
+    """Checkpointed append of a stream to a file format, delta or kafka (connectors needed), or the console.
+
+    For kafka, ``options`` name the servers and the topic, and the rows are those of ``encode_messages``.
+    """
     if fmt not in STREAM_SINK_FORMATS:
         raise ValueError(f"unsupported stream sink: {fmt}")
-    writer = stream.writeStream.format(fmt).outputMode("append")
-    if output is not None and fmt != "console":
+    writer = stream.writeStream.format(fmt).outputMode("append").options(**(options or {}))
+    if output is not None and fmt not in ("console", "kafka"):
         writer = writer.option("path", output)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -318,11 +317,11 @@ def sliding_count_stream(messages: DataFrame, size: str = "10 minutes", slide: s
 # --------------------------------------------------------------- file ingest
 
 def start_file_ingest_stream(lines: DataFrame, targets: Sequence[Target], settings: StreamSettings) -> StreamingQuery:
-    """Per micro-batch: stamp one instant, drop blank user ids, write every target in order."""
+    """Per micro-batch of ``jsonl_file_stream``: number the lines, stamp one instant, drop blank user ids, write every target in order."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         instant = _dt.datetime.now(_dt.timezone.utc)
-        records = ingest_records(batch, instant).persist()
+        records = ingest_records(number_lines(batch), instant).persist()
         try:
             for t in targets:
                 dataclasses.replace(t, path=_batch_path(t.path, batch_id), mode="overwrite").write(records)

@@ -83,7 +83,7 @@ def test_readers(spark, tmp_path):
     assert src.format_for_path("x/y.parquet") == "parquet" and src.format_for_path("z.jsonl") == "json"
     lines = src.read_jsonl_lines(spark, str(d))
     assert sorted(spark_rows(lines)) == [("one.jsonl", 1, '{"a": 1}'), ("one.jsonl", 2, ""),
-                                         ("one.jsonl", 3, '{"a": 2}'), ("one.jsonl", 4, "")]
+                                         ("one.jsonl", 3, '{"a": 2}')]
     (d / "bad.jsonl").write_text('{"a": \n', encoding="utf-8")
     with pytest.raises(Exception):
         src.scan_jsonl(spark, str(d / "bad.jsonl")).collect()
@@ -91,6 +91,23 @@ def test_readers(spark, tmp_path):
         src.scan_format(spark, "avro2", str(d))
 
 
+def test_line_numbers_of_files_read_in_blocks(spark, tmp_path):
+    expected = []
+    for name, rows in (("a.jsonl", 500), ("sub/b.jsonl", 3), ("empty.jsonl", 0)):
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        lines = [f"line {i} " + "x" * (i % 40) for i in range(1, rows + 1)]
+        path.write_text("\n".join(lines), encoding="utf-8")
+        expected += [(name, i, line) for i, line in enumerate(lines, 1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = src.read_jsonl_lines(spark, str(tmp_path))
+        assert sorted(spark_rows(found)) == sorted(expected)
+        assert src.text_lines(spark.read, str(tmp_path)).select("file_name", "block").distinct().count() > 5
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_fallback_on_failed_database(spark, odd):
     def database():
         return scan_jdbc_query(spark, "jdbc:none://nowhere", "SELECT 1;")
