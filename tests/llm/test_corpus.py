@@ -96,6 +96,20 @@ def test_near_duplicates(spark, docs):
     assert kept.columns == docs.columns and kept.where("doc_id = 7").count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    # Made-up pages: alike to 0.75 by a shared template, and to 0.83 within each pair.
+    def words(name, count):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    rows = [(2 * pair + side, f"{words('shared', 310)} {words(f'pair{pair}x', 26)} {words(f'own{pair}x{side}x', 26)}")
+            for pair in range(40) for side in (0, 1)]
+    counts = [dict.fromkeys(zip(*[text.split()[i:] for i in range(5)]), 1) for _, text in rows[:3]]
+    alike = [len(counts[0].keys() & other.keys()) / len(counts[0].keys() | other.keys()) for other in counts[1:]]
+    assert alike[0] > prob_minhash.SIMILAR > alike[1] > 0.7
+    found = prob_minhash.classify_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.class_id for row in found} == {doc: doc - doc % 2 for doc, _ in rows}
+
+
 def test_probability_jaccard_of_sets_is_jaccard():
     a, b = dict.fromkeys(range(8), 3), dict.fromkeys(range(2, 10), 3)
     assert prob_minhash.probability_jaccard(a, b) == pytest.approx(0.6)
