@@ -32,7 +32,8 @@ def digest_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A word goes if ``window`` consecutive words that cover it also start earlier: in a document with a smaller
     id, or before in the same one.  Passages are judged on the input.  A null text has no words; a null id comes
-    last; rows with equal ids count as one document, so exact repeats of a row are alike; other columns are ignored.
+    last.  Rows with equal ids are ordered by a hash of the text, and exact repeats of a row count as one document.
+    Other columns are ignored.
     """
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -50,7 +51,7 @@ def digest_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                   names=["doc", "n_words", "n_removed", "kept_sha256"])
 
     docs, repeated = repeated_windows(docs, _word_units, window, (window + 1) // 2, indexed=True)
-    return (docs.join(repeated.hint("shuffle_hash"), "doc", "left")
+    return (docs.join(repeated.hint("shuffle_hash"), ["doc", "version"], "left")
             .mapInArrow(digests, "doc long, n_words long, n_removed long, kept_sha256 string")
             .select(original_id("doc").alias("doc_id"), "n_words", "n_removed", "kept_sha256"))
 

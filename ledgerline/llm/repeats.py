@@ -9,7 +9,8 @@ anchor are ever compared, and a stretch whose anchor is unique in the corpus is
 2. Only the first of each set of equal stretches goes on, and only if other stretches have the same anchor.
    These are compared window by window.
 
-Positions are ordered by document id, then by start.  Rows with the same id count as one document.
+Positions are ordered by document id, then by ``version`` (a hash of the text, which tells rows with the same id or
+without one apart), then by start.  Rows with the same id and text count as one document.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import ordered_id, pack, stored, text_blocks, unpack
+from ledgerline.llm.common import NO_ID, ordered_id, pack, stored, text_blocks, unpack
 from ledgerline.llm.fixed_blocks import block_hits, block_keys, hit_windows
 from ledgerline.llm.hashing import scramble, sliding, sliding_minimum
 
-ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("length", "u1")])
+ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("doc", "<i8"), ("version", "<i8"),
+                  ("start", "<u4"), ("length", "u1")])
 LOW = np.uint64(0xFFFF)
 NO_ANCHOR = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -35,7 +37,7 @@ COMPARED_BYTES = 4 << 20
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def anchored_stretches(values: np.ndarray, offsets: np.ndarray, docs: np.ndarray, window: int,
+def anchored_stretches(values: np.ndarray, offsets: np.ndarray, docs: np.ndarray, versions: np.ndarray, window: int,
                        size: int, allowed: np.ndarray | None = None) -> np.ndarray:
     """The stretches of windows of a block of texts that share an anchor of ``size`` units.
 
@@ -66,9 +68,10 @@ def anchored_stretches(values: np.ndarray, offsets: np.ndarray, docs: np.ndarray
     found["stretch"] = scramble(whole[start] * np.uint64(3) + whole[start + length - 1]) + length.astype(np.uint64)
     # Where the tie-breaking positions start again, one stretch may hold a window twice: never equal to others.
     wraps = (start >> 16) != ((start + length + window) >> 16)
-    found["stretch"][wraps] = scramble(start[wraps].astype(np.uint64) + docs[:1].astype(np.uint64))
+    found["stretch"][wraps] = scramble(start[wraps].astype(np.uint64) + (docs[:1] ^ versions[:1]).astype(np.uint64))
     text = np.searchsorted(offsets, start, side="right") - 1
-    found["doc"], found["start"], found["length"] = docs[text], start - offsets[text], length
+    found["doc"], found["version"] = docs[text], versions[text]
+    found["start"], found["length"] = start - offsets[text], length
     return found
 
 
@@ -76,11 +79,12 @@ def judge_stretches(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Entries that occur earlier as a whole, and first entries that share their anchor with other stretches."""
     if not len(found):
         return found, found
-    found = found[np.lexsort((found["start"], found["doc"], found["stretch"], found["anchor"]))]
+    found = found[np.lexsort((found["start"], found["version"], found["doc"], found["stretch"], found["anchor"]))]
     anchor = np.r_[True, found["anchor"][1:] != found["anchor"][:-1]]
     stretch = anchor | np.r_[True, found["stretch"][1:] != found["stretch"][:-1]]
     first = np.flatnonzero(stretch)[np.cumsum(stretch) - 1]
-    earlier = (found["doc"] != found["doc"][first]) | (found["start"] != found["start"][first])
+    place = found[["doc", "version", "start"]]
+    earlier = place != place[first]
     shared = np.add.reduceat(stretch, np.flatnonzero(anchor))[np.cumsum(anchor) - 1] > 1
     return found[earlier], found[~earlier & shared]
 
@@ -121,6 +125,15 @@ def earlier_windows(units: np.ndarray, starts: np.ndarray, docs: np.ndarray, pla
     return earlier
 
 
+def numbered(docs: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    """Numbers that order rows by document, then by version; equal ones have one number."""
+    order = np.lexsort((versions, docs))
+    docs, versions = docs[order], versions[order]
+    number = np.zeros(len(order), np.int64)
+    number[order[1:]] = np.cumsum((docs[1:] != docs[:-1]) | (versions[1:] != versions[:-1]))
+    return number
+
+
 def runs(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join neighbouring places of a document to (document, start, length)."""
     order = np.lexsort((places, docs))
@@ -134,21 +147,23 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
     """Find the windows that also start earlier.
 
     ``units`` turns an array of texts into the 64-bit values of their units and each text's first unit.
-    Returns the documents, partitioned by ``doc`` (the id, with null last), and for each ``doc`` with such
-    windows their runs: an array of (start, length).  With ``carried``, the documents' other columns come
+    Returns the documents, partitioned by ``doc`` (the id, with null last) and ``version``, and for each of these
+    with such windows their runs: an array of (start, length).  With ``carried``, the documents' other columns come
     along in a struct named ``rest``.  With ``indexed``, anchors are hits in an index of fixed blocks of ``size``
     units, so that only text around hits is compared; ``window`` must be at least ``2 * size - 1``.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rest = [F.struct(*[name for name in docs.columns if name != "text"]).alias("rest")] if carried else []
-    docs = docs.select(ordered_id().alias("doc"), F.coalesce("text", F.lit("")).alias("text"), *rest)
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select(ordered_id().alias("doc"), F.xxhash64(text).alias("version"), text.alias("text"), *rest)
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             values, offsets = units(block.column("text"))
             allowed = hit_windows(block_keys(values, size, fine), block.column("hits")) if indexed else None
-            found = anchored_stretches(values, offsets, block.column("doc").to_numpy(), window, size, allowed)
+            found = anchored_stretches(values, offsets, block.column("doc").to_numpy(),
+                                       block.column("version").to_numpy(), window, size, allowed)
             bucket = (found["anchor"] % np.uint64(buckets)).astype(np.int32)
             yield pack(found, bucket)
 
@@ -157,19 +172,22 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
         for whole, found in zip((True, False), judge_stretches(np.concatenate(parts or [np.zeros(0, ENTRY)]))):
             for part in np.split(found, range(100_000, len(found), 100_000)):
                 yield pa.record_batch([
-                    pa.array(part["doc"]), pa.array(part["start"].astype(np.int32)),
+                    pa.array(part["doc"]), pa.array(part["version"]), pa.array(part["start"].astype(np.int32)),
                     pa.array(part["length"].astype(np.int32)), pa.array(part["anchor"].astype(np.int64)),
-                    pa.array(np.full(len(part), whole))], names=["doc", "start", "length", "anchor", "whole"])
+                    pa.array(np.full(len(part), whole))], names=["doc", "version", "start", "length", "anchor", "whole"])
 
     fine = 4 * buckets  # every unit sends a probe, so the index has smaller buckets
-    searched = docs.select("doc", "text")
+    searched = docs.select("doc", "version", "text")
     if indexed:
-        searched = searched.join(block_hits(docs, units, size, fine).hint("shuffle_hash"), "doc")
+        # Rows that share a key here may share their hits, as these only depend on the text around them.
+        searched = searched.withColumn("key", F.when(F.col("doc") != NO_ID, F.col("doc")).otherwise(F.col("version")))
+        hits = block_hits(searched.select(F.col("key").alias("doc"), "text"), units, size, fine)
+        searched = searched.join(hits.withColumnRenamed("doc", "key").hint("shuffle_hash"), "key")
     judged = stored(searched.mapInArrow(entries, "bucket int, entries binary").repartition(buckets, "bucket")
-                    .mapInArrow(judge, "doc long, start int, length int, anchor long, whole boolean"), "stretches")
+                    .mapInArrow(judge, "doc long, version long, start int, length int, anchor long, whole boolean"), "stretches")
 
-    docs = docs.repartition(buckets, "doc")
-    asked = (judged.where("NOT whole").groupBy("doc")
+    docs = docs.repartition(buckets, "doc", "version")
+    asked = (judged.where("NOT whole").groupBy("doc", "version")
              .agg(F.collect_list(F.struct("start", "length", "anchor")).alias("asked")))
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,31 +200,35 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
             count = np.diff(lists.offsets.to_numpy())
             start, length, anchor = (field.to_numpy() for field in lists.flatten().flatten())
             at = np.repeat(offsets[:-1], count) + start
-            doc = np.repeat(block.column("doc").to_numpy(), count)
+            doc, version = (np.repeat(block.column(name).to_numpy(), count) for name in ("doc", "version"))
             body = [values[a:a + n + window - 1].tobytes() for a, n in zip(at.tolist(), length.tolist())]
-            yield pa.record_batch([pa.array(anchor), pa.array(doc), pa.array(start), pa.array(length),
-                                   pa.array(body, pa.binary())], names=["anchor", "doc", "start", "length", "body"])
+            yield pa.record_batch([pa.array(anchor), pa.array(doc), pa.array(version), pa.array(start), pa.array(length),
+                                   pa.array(body, pa.binary())],
+                                  names=["anchor", "doc", "version", "start", "length", "body"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             units = np.frombuffer(b"".join(table.column("body").to_pylist()), values_type)
             units = np.unique(units, return_inverse=True)[1].astype(np.uint64)
-            doc, start, length = (table.column(name).to_numpy() for name in ("doc", "start", "length"))
+            docs, versions, start, length = (table.column(name).to_numpy() for name in ("doc", "version", "start", "length"))
+            number = numbered(docs, versions)
+            row = np.zeros(number.max() + 1, np.int64)
+            row[number] = np.arange(len(number))
             opens = np.cumsum(np.r_[0, length[:-1] + window - 1])
             within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-            doc, place = np.repeat(doc, length), np.repeat(start, length) + within
+            doc, place = np.repeat(number, length), np.repeat(start, length) + within
             found = earlier_windows(units, np.repeat(opens, length) + within, doc, place, window)
             doc, start, length = runs(doc[found], place[found])
-            yield pa.record_batch([pa.array(doc), pa.array(start.astype(np.int32)),
-                                   pa.array(length.astype(np.int32))], names=["doc", "start", "length"])
+            yield pa.record_batch([pa.array(docs[row[doc]]), pa.array(versions[row[doc]]), pa.array(start.astype(np.int32)),
+                                   pa.array(length.astype(np.int32))], names=["doc", "version", "start", "length"])
 
     values_type = units(pa.array(["a"]))[0].dtype
-    compared = (docs.join(asked.hint("shuffle_hash"), "doc", "left")
-                .mapInArrow(stretches, "anchor long, doc long, start int, length int, body binary")
+    compared = (docs.join(asked.hint("shuffle_hash"), ["doc", "version"], "left")
+                .mapInArrow(stretches, "anchor long, doc long, version long, start int, length int, body binary")
                 .repartition(buckets, "anchor").sortWithinPartitions("anchor")
-                .mapInArrow(compare, "doc long, start int, length int"))
-    repeated = (judged.where("whole").select("doc", "start", "length").unionByName(compared)
-                .groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("repeated")))
+                .mapInArrow(compare, "doc long, version long, start int, length int"))
+    repeated = (judged.where("whole").select("doc", "version", "start", "length").unionByName(compared)
+                .groupBy("doc", "version").agg(F.collect_list(F.struct("start", "length")).alias("repeated")))
     return docs, repeated
 
 

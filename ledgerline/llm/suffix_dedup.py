@@ -46,7 +46,8 @@ def digest_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a document with a smaller
     id, or before in the same one.  Strings are judged on the input.  A null text counts as empty; a null id comes
-    last; rows with equal ids count as one document, so exact repeats of a row are alike; other columns are ignored.
+    last.  Rows with equal ids are ordered by a hash of the text, and exact repeats of a row count as one document.
+    Other columns are ignored.
     """
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -56,7 +57,7 @@ def digest_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                   names=["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     docs, repeated = repeated_windows(docs, _byte_units, length, ANCHOR)
-    return (docs.join(repeated.hint("shuffle_hash"), "doc", "left")
+    return (docs.join(repeated.hint("shuffle_hash"), ["doc", "version"], "left")
             .mapInArrow(digests, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
             .select(original_id("doc").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256"))
 
@@ -84,7 +85,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     docs, repeated = repeated_windows(docs, _byte_units, length, ANCHOR, carried=True)
     rest = docs.schema["rest"].dataType.simpleString()
-    return (docs.join(repeated.hint("shuffle_hash"), "doc", "left").mapInArrow(cut, f"rest {rest}, text string")
+    return (docs.join(repeated.hint("shuffle_hash"), ["doc", "version"], "left").mapInArrow(cut, f"rest {rest}, text string")
             .where("text IS NOT NULL")
             .select(*["text" if name == "text" else F.col(f"rest.`{name}`") for name in columns]))
 

@@ -60,6 +60,22 @@ def test_repeated_passages(docs):
     assert found == earlier(odd_rows(), WORD.findall, 20, lambda words: " ".join(words).encode())
 
 
+def test_rows_without_id_are_cut_by_their_own_repeats(spark):
+    # Made-up words: one row repeats document 1, two share a passage, the others repeat nothing.
+    def words(name, count):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    shared = words("shared", 60)
+    texts = [words("a", 400), words("b", 30), words("c", 300), f"{words('d', 50)} {shared}", f"{shared} {words('e', 90)}"]
+    rows = [(1, texts[0]), *((None, text) for text in texts), (5, words("f", 80)), (5, words("g", 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = passage_dedup.digest_passages(docs).where("n_removed > 0").collect()
+    assert sorted((row.n_words, row.n_removed) for row in found) in ([(110, 60), (400, 400)], [(150, 60), (400, 400)])
+    kept = [row.text for row in suffix_dedup.remove_repeats(docs).collect()]
+    assert {text for _, text in rows if "shared" not in text} <= set(kept) and len(kept) == len(rows) - 1
+    assert sum("shared30 " in text for text in kept) == 1
+
+
 def test_cut_texts_keep_whole_characters_and_all_columns(docs):
     kept = suffix_dedup.remove_repeats(docs)
     assert kept.columns == docs.columns
