@@ -61,47 +61,59 @@ def _item_windows(items: DataFrame) -> DataFrame:
             .select("window", "item_id", "item_place"))
 
 
+def _version() -> Column:
+    """A hash of the text, which tells rows with one id or without any apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     Columns: doc_id, item_id, matched_words (of the item), item_words, and changed_slots (values that differ from the
     item's).  Items and texts of fewer than eight words cannot match.  Null texts have no words, and benchmark rows
-    without text are skipped.  Rows with equal ids count as one document; other columns are ignored.
+    without text are skipped.  Rows with equal id and text count as one document; other columns are ignored.
     """
+    return _leaks(docs, benchmark).select(original_id("doc").alias("doc_id"), "item_id", "matched_words", "item_words",
+                                          "changed_slots")
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``find_leaks`` by ``doc`` (ordered id) and ``version``."""
     items = (benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
              .select("item_id", raw_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("template")))
     items = stored(items, "benchmark-templates")
     windows = stored(_item_windows(items), "benchmark-windows")
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    texts = docs.select(ordered_id().alias("doc"), "text")
-    places = (texts.select("doc", template_words(F.col("text")).alias("template"))
-              .select("doc", F.posexplode(template_windows("template")).alias("place", "window")))
-    matches = (places.join(windows, "window").groupBy("doc", "item_id", F.expr("place - item_place").alias("shift"))
+    texts = docs.select(ordered_id().alias("doc"), _version().alias("version"), "text")
+    places = (texts.select("doc", "version", template_words(F.col("text")).alias("template"))
+              .select("doc", "version", F.posexplode(template_windows("template")).alias("place", "window")))
+    matches = (places.join(windows, "window")
+               .groupBy("doc", "version", "item_id", F.expr("place - item_place").alias("shift"))
                .agg(F.collect_set("item_place").alias("places")))
     # Few documents match, so their texts are fetched only now, and split to words after the join.
     matches = stored(matches, "template-matches")
-    found = texts.join(matches.select("doc").distinct().hint("shuffle_hash"), "doc", "left_semi")
-    aligned = (stored(found, "matched-texts").select("doc", raw_words(F.col("text")).alias("raw"))
-               .join(matches, "doc").join(items, "item_id")
-               .select("doc", "item_id", "item_raw", "template", "raw", "shift",
+    found = texts.join(matches.select("doc", "version").distinct().hint("shuffle_hash"), ["doc", "version"], "left_semi")
+    aligned = (stored(found, "matched-texts").select("doc", "version", raw_words(F.col("text")).alias("raw"))
+               .join(matches, ["doc", "version"]).join(items, "item_id")
+               .select("doc", "version", "item_id", "item_raw", "template", "raw", "shift",
                        F.expr(f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))").alias("at")))
     slots = f"template[p] IN ('{NAME_SLOT}', '{NUMBER_SLOT}', '{UNIT_SLOT}')"
     pairs = f"array_distinct(transform(filter(at, p -> {slots}), p -> struct(item_raw[p] AS was, raw[p + shift] AS now)))"
     return (aligned.withColumn("slots", F.expr(pairs))
             .where("size(slots) = size(array_distinct(slots.was))")
-            .groupBy("doc", "item_id").agg(
+            .groupBy("doc", "version", "item_id").agg(
                 F.size(F.array_distinct(F.flatten(F.collect_list("at")))).cast("long").alias("matched_words"),
                 F.max(F.size("item_raw")).cast("long").alias("item_words"),
                 F.max(F.expr("size(filter(slots, s -> s.was != s.now))")).cast("long").alias("changed_slots"))
-            .where(f"matched_words >= least({LEAKED_WORDS}, item_words / 2)")
-            .select(original_id("doc").alias("doc_id"), "item_id", "matched_words", "item_words", "changed_slots"))
+            .where(f"matched_words >= least({LEAKED_WORDS}, item_words / 2)"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    leaked = find_leaks(docs, benchmark).select(ordered_id().alias("leaked")).distinct()
-    return docs.join(leaked.hint("shuffle_hash"), ordered_id() == F.col("leaked"), "left_anti")
+    leaked = _leaks(docs, benchmark).select(F.col("doc").alias("leaked"), F.col("version").alias("leaked_version")).distinct()
+    same = (ordered_id() == F.col("leaked")) & (_version() == F.col("leaked_version"))
+    return docs.join(leaked.hint("shuffle_hash"), same, "left_anti")
 
 
 def template_leaks_query(spark: SparkSession, root: str) -> DataFrame:

@@ -182,6 +182,15 @@ def test_changed_benchmark_question(spark):
     assert {row.doc_id for row in template_leaks.without_leaks(docs, bench).collect()} == {2, 3, 5}
 
 
+def test_rows_without_id_leak_by_their_own_text(spark):
+    item = "Which of the old wooden bridges over the quiet northern river was closed after the flood?"
+    texts = [f"{'some words come before it. ' * 9}{item}", "A short clean text.", "Another clean text, " + "and more of it " * 9]
+    docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert template_leaks.find_leaks(docs, bench).count() == 1
+    assert {row.text for row in template_leaks.without_leaks(docs, bench).collect()} == set(texts[1:])
+
+
 def test_licences_are_inherited(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "text"), ("z.txt", None), (None, "x"),
