@@ -2,7 +2,8 @@
 
 Texts become templates: names, numbers and units turn to placeholders of their type.  Windows of the templates'
 words are hashed and joined.  A real copy then uses its slots consistently: wherever the item repeats a value, the
-document repeats whatever replaced it.  Everything runs as Spark SQL expressions.
+document repeats whatever replaced it.  Windows made mostly of placeholders say little by themselves, so they count
+only if enough of their words are unchanged or repeat a replacement.  Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import ordered_id, original_id, stored
 
 WINDOW = 8  # words
-LITERAL = 5  # words of an item's window that are no placeholders, at least
+TELLING = 5  # words of a window that are no placeholders, or else are unchanged or repeat a replacement, at least
 LEAKED_WORDS = 13  # of an item, or half of a shorter one
 
 # An item window takes about 30 bytes, so this many are broadcast; a larger benchmark is joined by a shuffle.
@@ -47,18 +48,30 @@ def template_words(text: Column) -> Column:
     return _words(F.regexp_replace(numbered, rf"(?<={NUMBER_SLOT}[ -]?)(?:{units})\b", UNIT_SLOT))
 
 
-def template_windows(words: str) -> Column:
+def template_windows(words: str, width: int = WINDOW) -> Column:
     """The hash of each window of template words, in order."""
-    return F.expr(f"""IF(size({words}) < {WINDOW}, CAST(array() AS array<bigint>),
-        transform(sequence(1, size({words}) - {WINDOW - 1}), i -> xxhash64(slice({words}, i, {WINDOW}))))""")
+    return F.expr(f"""IF(size({words}) < {width}, CAST(array() AS array<bigint>),
+        transform(sequence(1, size({words}) - {width - 1}), i -> xxhash64(slice({words}, i, {width}))))""")
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """Windows of the benchmark with enough literal words to be telling."""
+    """Windows of the benchmark; ``vague`` ones have too few literal words to be telling by themselves.
+
+    An item of up to eight words is one window.  Its first word looks like a name where the item does not begin a
+    sentence, so it is indexed in that form too.
+    """
     slots = f"'{NAME_SLOT}', '{NUMBER_SLOT}', '{UNIT_SLOT}'"
-    return (items.select("item_id", F.posexplode(template_windows("template")).alias("item_place", "window"), "template")
-            .where(f"size(filter(slice(template, item_place + 1, {WINDOW}), w -> w NOT IN ({slots}))) >= {LITERAL}")
-            .select("window", "item_id", "item_place"))
+    width = f"least({WINDOW}, size(template))"
+    named = F.lower(F.regexp_replace(F.col("item_raw")[0], r"^\p{Lu}\p{Ll}+", NAME_SLOT))
+    inner = (items.where(f"size(template) <= {WINDOW}").withColumn("named", named).where("named != template[0]")
+             .select("item_id", F.lit(0).alias("item_place"),
+                     F.expr("xxhash64(concat(array(named), slice(template, 2, size(template) - 1)))").alias("window"),
+                     F.lit(True).alias("vague")))
+    return (items.select("item_id", "template", F.expr(f"explode(sequence(0, size(template) - {width}))").alias("item_place"))
+            .withColumn("words", F.expr(f"slice(template, item_place + 1, {width})"))
+            .select("item_id", "item_place", F.expr("xxhash64(words)").alias("window"),
+                    F.expr(f"size(filter(words, w -> w NOT IN ({slots}))) < {TELLING}").alias("vague"))
+            .union(inner))
 
 
 def _version() -> Column:
@@ -70,8 +83,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     Columns: doc_id, item_id, matched_words (of the item), item_words, and changed_slots (values that differ from the
-    item's).  Items and texts of fewer than eight words cannot match.  Null texts have no words, and benchmark rows
-    without text are skipped.  Rows with equal id and text count as one document; other columns are ignored.
+    item's).  Items of fewer than eight words match as a whole.  Null texts have no words, and benchmark rows
+    without words are skipped.  Rows with equal id and text count as one document; other columns are ignored.
     """
     return _leaks(docs, benchmark).select(original_id("doc").alias("doc_id"), "item_id", "matched_words", "item_words",
                                           "changed_slots")
@@ -80,24 +93,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``find_leaks`` by ``doc`` (ordered id) and ``version``."""
     items = (benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
-             .select("item_id", raw_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("template")))
+             .select("item_id", raw_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("template"))
+             .where("item_raw[0] != ''"))
     items = stored(items, "benchmark-templates")
     windows = stored(_item_windows(items), "benchmark-windows")
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
+    short = items.where(f"size(template) < {WINDOW}").select(F.size("template")).distinct().collect()
+    widths = [WINDOW, *sorted(row[0] for row in short)]
     texts = docs.select(ordered_id().alias("doc"), _version().alias("version"), "text")
     places = (texts.select("doc", "version", template_words(F.col("text")).alias("template"))
-              .select("doc", "version", F.posexplode(template_windows("template")).alias("place", "window")))
+              .select("doc", "version", F.explode(F.array(*[template_windows("template", n) for n in widths])).alias("windows"))
+              .select("doc", "version", F.posexplode("windows").alias("place", "window")))
     matches = (places.join(windows, "window")
-               .groupBy("doc", "version", "item_id", F.expr("place - item_place").alias("shift"))
+               .groupBy("doc", "version", "item_id", "vague", F.expr("place - item_place").alias("shift"))
                .agg(F.collect_set("item_place").alias("places")))
     # Few documents match, so their texts are fetched only now, and split to words after the join.
     matches = stored(matches, "template-matches")
     found = texts.join(matches.select("doc", "version").distinct().hint("shuffle_hash"), ["doc", "version"], "left_semi")
     aligned = (stored(found, "matched-texts").select("doc", "version", raw_words(F.col("text")).alias("raw"))
                .join(matches, ["doc", "version"]).join(items, "item_id")
+               .withColumn("width", F.least(F.lit(WINDOW), F.size("item_raw"))))
+    # Counts the words of a vague window that are unchanged, or whose value and replacement both stand before in it.
+    known = """size(filter(sequence(p, p + width - 1), i -> lower(item_raw[i]) = lower(raw[i + shift]) OR exists(
+        sequence(p, i), j -> j < i AND item_raw[j] = item_raw[i] AND raw[j + shift] = raw[i + shift])))"""
+    aligned = (aligned.withColumn("places", F.expr(f"filter(places, p -> NOT vague OR {known} >= least({TELLING}, width))"))
+               .where("size(places) > 0")
                .select("doc", "version", "item_id", "item_raw", "template", "raw", "shift",
-                       F.expr(f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))").alias("at")))
+                       F.expr("array_distinct(flatten(transform(places, p -> sequence(p, p + width - 1))))").alias("at")))
     slots = f"template[p] IN ('{NAME_SLOT}', '{NUMBER_SLOT}', '{UNIT_SLOT}')"
     pairs = f"array_distinct(transform(filter(at, p -> {slots}), p -> struct(item_raw[p] AS was, raw[p + shift] AS now)))"
     return (aligned.withColumn("slots", F.expr(pairs))

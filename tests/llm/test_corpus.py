@@ -182,6 +182,17 @@ def test_changed_benchmark_question(spark):
     assert {row.doc_id for row in template_leaks.without_leaks(docs, bench).collect()} == {2, 3, 5}
 
 
+def test_short_items_and_items_full_of_values(spark):
+    items = ["What is the capital of France?", "Add 12, 7, 30, 4, 18, 25 and 61, then 9 and 3.",
+             "Order Anna, Boris, Clara, David, Emil, Frida, Georg and Hanna by age."]
+    texts = [f"some words\n{items[0]} and more", f"Well. {items[1]}", f"Well. {items[2]}", "What is the capital of a firm?",
+             "Add 1, 2, 33, 5, 19, 26 and 62, then 8 and 4.", "1 2 3 4 5 6 7 8 9 10 11 12 13 14", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (8, ""), (9, None)], "item_id long, text string")
+    found = template_leaks.find_leaks(docs, bench).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_rows_without_id_leak_by_their_own_text(spark):
     item = "Which of the old wooden bridges over the quiet northern river was closed after the flood?"
     texts = [f"{'some words come before it. ' * 9}{item}", "A short clean text.", "Another clean text, " + "and more of it " * 9]
