@@ -112,6 +112,12 @@ def test_near_duplicates(spark, docs):
     assert kept.columns == docs.columns and kept.where("doc_id = 7").count() == 0
 
 
+def test_repeated_rows_without_words_stay(spark):
+    rows = [(1, "some words"), (1, "some words"), (2, " "), (2, " "), (3, None), (3, None)]
+    kept = prob_minhash.first_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row.doc_id for row in kept) == [1, 2, 2, 3, 3]
+
+
 def test_near_copies_among_pages_of_one_template(spark):
     # Made-up pages: alike to 0.75 by a shared template, and to 0.83 within each pair.
     def words(name, count):
