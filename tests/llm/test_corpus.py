@@ -119,11 +119,11 @@ def test_repeated_rows_without_words_stay(spark):
 
 
 def test_near_copies_among_pages_of_one_template(spark):
-    # Made-up pages: alike to 0.75 by a shared template, and to 0.83 within each pair.
+    # Made-up pages: alike to 0.79 by a shared template, and to 0.81 within each pair.
     def words(name, count):
         return " ".join(f"{name}{i}" for i in range(count))
 
-    rows = [(2 * pair + side, f"{words('shared', 310)} {words(f'pair{pair}x', 26)} {words(f'own{pair}x{side}x', 26)}")
+    rows = [(2 * pair + side, f"{words('shared', 314)} {words(f'pair{pair}x', 6)} {words(f'own{pair}x{side}x', 36)}")
             for pair in range(40) for side in (0, 1)]
     counts = [dict.fromkeys(zip(*[text.split()[i:] for i in range(5)]), 1) for _, text in rows[:3]]
     alike = [len(counts[0].keys() & other.keys()) / len(counts[0].keys() | other.keys()) for other in counts[1:]]
