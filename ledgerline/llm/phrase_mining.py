@@ -26,7 +26,7 @@ from ledgerline.llm.hashing import Words, scramble
 LEAST_COUNT = 10
 COVERED_PERCENT = 50  # a pair is dropped if a triple around it has at least this share of its occurrences
 TOP_PHRASES = 2_000  # for each language
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000  # bounds a worker's memory
 FILTER_BITS = 1 << 26  # 8 MB
 
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -79,7 +79,7 @@ class WordIndex:
     def __init__(self, ids: np.ndarray, depth: int):
         rank = ids
         for _ in range(depth - 2):
-            rank = rank * (int(ids.max(initial=0)) + 1) + np.roll(ids, -1)
+            rank = rank.astype(np.int64) * (int(ids.max(initial=0)) + 1) + np.roll(ids, -1)
         order = np.argsort(rank, kind="stable")
         self.first = ids[order]
         self.before = ids[order - 1]
@@ -126,7 +126,7 @@ def _shards(batches: Iterable[pa.RecordBatch], words: np.ndarray) -> Iterator[tu
         keys, ids = np.unique(np.concatenate([[0], *parts, [0]]), return_inverse=True)
         zero = int(np.searchsorted(keys, 0))
         ids = np.where(ids == zero, 0, ids + (ids < zero))  # the key 0 comes first, the others keep their order
-        return np.r_[0, np.delete(keys, zero)], ids
+        return np.r_[0, np.delete(keys, zero)], ids.astype(np.int32)
 
     for block in text_blocks(batches):
         found = PieceWords(block)
