@@ -26,7 +26,7 @@ from ledgerline.llm.hashing import Words, scramble
 LEAST_COUNT = 10
 COVERED_PERCENT = 50  # a pair is dropped if a triple around it has at least this share of its occurrences
 TOP_PHRASES = 2_000  # for each language
-SHARD_WORDS = 1_000_000  # bounds a worker's memory
+SHARD_WORDS = 500_000  # bounds a worker's memory
 FILTER_BITS = 1 << 26  # 8 MB
 
 _FOLDED = np.arange(256, dtype=np.uint8)

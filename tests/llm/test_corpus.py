@@ -118,6 +118,26 @@ def test_repeated_rows_without_words_stay(spark):
     assert sorted(row.doc_id for row in kept) == [1, 2, 2, 3, 3]
 
 
+def test_links_lost_among_edited_copies_of_one_page(spark):
+    # Made-up words: every copy has up to 12 words changed, so many copies are alike only through others.
+    chance = random.Random(8)
+    page = [f"word{i}" for i in range(300)]
+    texts = []
+    for copy in range(150):
+        words = list(page)
+        for at in chance.sample(range(300), chance.randint(0, 12)):
+            words[at] = f"edit{copy}x{at}"
+        texts.append(" ".join(words))
+    counts = [Counter(tuple(text.split()[i:i + 5]) for i in range(296)) for text in texts]
+    near = {i for i in range(150) for j in range(150) if i != j
+            and prob_minhash.probability_jaccard({hash(k) % 2**64: 1 for k in counts[i]}, {hash(k) % 2**64: 1 for k in counts[j]})
+            >= prob_minhash.SIMILAR}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = Counter(row.class_id for row in prob_minhash.classify_documents(docs).collect())
+    linked = sum(size for size in classes.values() if size > 1)
+    assert len(near) > 50 and linked >= 0.97 * len(near)
+
+
 def test_near_copies_among_pages_of_one_template(spark):
     # Made-up pages: alike to 0.79 by a shared template, and to 0.81 within each pair.
     def words(name, count):
