@@ -69,6 +69,25 @@ def job_cardholder_scd2_query(spark: SparkSession, root: str, output: str | None
     return spark.read.parquet(path)
 
 
+def dimension_as_of(dimension: DataFrame, day: _dt.date) -> DataFrame:
+    """The dimension as it stood at the end of a day, from its versions.
+
+    Versions that began later are left out, and one that ended later is current again.
+    """
+    end = F.lit(as_date(day)).cast("date")
+    open_then = F.col("expiry_date") > end
+    return (dimension.where(F.col("effective_date") <= end)
+            .withColumns({"is_current": open_then | F.col("is_current"),
+                          "expiry_date": F.when(open_then, F.lit(OPEN_END)).otherwise(F.col("expiry_date"))}))
+
+
+def job_cardholder_as_of_query(spark: SparkSession, root: str, day: _dt.date = _dt.date(2025, 2, 14),
+                               dimension_path: str | None = None) -> DataFrame:
+    """The dimension at the end of ``day``, from the stored versions (built first if no path is given)."""
+    stored = job_cardholder_scd2_query(spark, root) if dimension_path is None else spark.read.parquet(dimension_path)
+    return dimension_as_of(stored, day).select(*DIMENSION_COLUMNS)
+
+
 # ------------------------------------------------------------------ upsert
 
 def upsert_from_snapshots(master: DataFrame, snapshots: DataFrame, up_to: _dt.date) -> DataFrame:

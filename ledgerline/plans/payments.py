@@ -1,4 +1,4 @@
-"""Queries over card payments: merchant enrichment, null filtering, group counts."""
+"""Queries over card payments: merchant enrichment, the cardholder as of payment, null filtering, group counts."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.functions.columns import utc_date
 from ledgerline.operators.aggregates import count_by_group
-from ledgerline.operators.joins import lookup_join
+from ledgerline.operators.joins import as_of_join, lookup_join
 from ledgerline.operators.transforms import drop_null_rows
+from ledgerline.plans.cardholders import cardholder_dimension
 from ledgerline.sources.files import read_table
 
 
@@ -36,6 +38,21 @@ FROM payments p LEFT JOIN merchants m ON p.merchant_id = m.merchant_id
 """
 
 
+def payments_with_cardholder(payments: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every payment with the cardholder's tier, region and active flag as they stood on its UTC day.
+
+    They are null where the dimension has no version for the day.  Later changes of a cardholder change no earlier payment.
+    """
+    columns = {"tier": "tier", "home_region": "home_region", "is_active": "is_active", "effective_date": "version_from"}
+    rows = payments.select("transaction_id", "customer_id", "transaction_date", "transaction_amount", "currency")
+    return as_of_join(rows, dimension, "customer_id", utc_date("transaction_date"), columns)
+
+
+def payment_point_in_time_query(spark: SparkSession, root: str) -> DataFrame:
+    dimension = cardholder_dimension(read_table(spark, root, "cardholders"), read_table(spark, root, "cardholder_snapshots"))
+    return payments_with_cardholder(read_table(spark, root, "payments"), dimension)
+
+
 def drop_null_rows_query(spark: SparkSession, root: str,
                          columns: Sequence[str] = ("merchant_id", "transaction_amount")) -> DataFrame:
     return drop_null_rows(read_table(spark, root, "payments"), list(columns))

@@ -116,6 +116,19 @@ def daily_risk_summary_query(spark: SparkSession, root: str) -> DataFrame:
     return daily_risk_summary(read_table(spark, root, "risk_history"))
 
 
+def latest_daily_summaries(history: DataFrame, n: int = 5) -> DataFrame:
+    """The summaries of the ``n`` latest process dates, latest first.
+
+    A first query over the date column picks the dates, so the second reads the rows of these dates only.
+    """
+    latest = history.select("processDate").dropna().distinct().orderBy(F.desc("processDate")).limit(n)
+    return daily_risk_summary(history.where(F.col("processDate").isin([row[0] for row in latest.collect()])))
+
+
+def latest_daily_summaries_query(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    return latest_daily_summaries(read_table(spark, root, "risk_history"), n)
+
+
 def daily_risk_summary_approx_query(spark: SparkSession, root: str) -> DataFrame:
     return daily_risk_summary(read_table(spark, root, "risk_history"), approximate=True)
 
@@ -135,6 +148,9 @@ ORDER BY processDate DESC
 """
 
 
+LATEST_DAILY_SUMMARIES_SQL = DAILY_RISK_SUMMARY_SQL.rstrip() + "\nLIMIT 5\n"
+
+
 # ---------------------------------------------------------- customer profile
 
 def customer_risk_profile(history: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
