@@ -152,6 +152,8 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
     along in a struct named ``rest``.  With ``indexed``, anchors are hits in an index of fixed blocks of ``size``
     units, so that only text around hits is compared; ``window`` must be at least ``2 * size - 1``.
     """
+    if window - size + 1 > np.iinfo(ENTRY["length"]).max:
+        raise ValueError(f"a window may have at most {size + np.iinfo(ENTRY['length']).max - 1} units here")
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rest = [F.struct(*[name for name in docs.columns if name != "text"]).alias("rest")] if carried else []

@@ -40,9 +40,10 @@ def raw_words(text: Column) -> Column:
 def template_words(text: Column) -> Column:
     """The same words, lower-cased, with placeholders.  A capitalised word inside a sentence is a name.
 
-    A unit only counts after a number, as many units are also common words.
+    A unit only counts after a number, as many units are also common words.  The dotted capital I is the one letter that
+    becomes two characters in lower case, which would part its word, so it loses its dot.
     """
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[^.!?:\s]\s)\p{Lu}\p{Ll}+", NAME_SLOT)
+    named = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), "\u0130", "I"), r"(?<=[^.!?:\s]\s)\p{Lu}\p{Ll}+", NAME_SLOT)
     numbered = F.lower(F.regexp_replace(named, r"\p{N}+", NUMBER_SLOT))
     units = "|".join(UNITS.split())
     return _words(F.regexp_replace(numbered, rf"(?<={NUMBER_SLOT}[ -]?)(?:{units})\b", UNIT_SLOT))
@@ -134,9 +135,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    leaked = _leaks(docs, benchmark).select(F.col("doc").alias("leaked"), F.col("version").alias("leaked_version")).distinct()
-    same = (ordered_id() == F.col("leaked")) & (_version() == F.col("leaked_version"))
-    return docs.join(leaked.hint("shuffle_hash"), same, "left_anti")
+    leaked = _leaks(docs, benchmark).select("doc", "version").distinct()
+    rows = docs.select(F.struct("*").alias("row"), ordered_id().alias("doc"), _version().alias("version"))
+    return rows.join(leaked.hint("shuffle_hash"), ["doc", "version"], "left_anti").select("row.*")
 
 
 def template_leaks_query(spark: SparkSession, root: str) -> DataFrame:

@@ -259,3 +259,18 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.digest_repeats(docs).count() == passage_dedup.digest_passages(docs).count() == 0
     assert prob_minhash.classify_documents(docs).count() == shard_map.shard_documents(docs, 3).count() == 0
+
+
+def test_a_dotted_capital_does_not_shift_the_words_after_it(spark):
+    item = "The river crossed 14 bridges before Marta counted 9 boats near the old mill at dawn"
+    texts = ["\u0130STANBUL news today. " + item, "\u0130STANBUL news today, and no more than that."]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], "doc_id long, text string, leaked string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [row.doc_id for row in template_leaks.find_leaks(docs, benchmark).collect()] == [0]
+    kept = template_leaks.without_leaks(docs, benchmark)
+    assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [1]
+
+
+def test_too_long_strings_are_refused(docs):
+    with pytest.raises(ValueError, match="at most 286 units"):
+        suffix_dedup.remove_repeats(docs, 300)
