@@ -38,26 +38,6 @@ def top_risk_triggers_query(spark: SparkSession, root: str, day: _dt.date = DEFA
                                 as_date(day))
 
 
-TOP_RISK_TRIGGERS_SQL = """
-SELECT c.customer_lpid AS customerLpid, c.card_token AS custcardTokens, t.risk_score AS riskScore,
-       t.risk_trigger_date AS riskTriggerDate,
-       CASE WHEN t.risk_score >= 75 THEN 'HIGH' WHEN t.risk_score >= 50 THEN 'MEDIUM'
-            WHEN t.risk_score >= 25 THEN 'LOW' ELSE 'UNKNOWN' END AS riskIndicator,
-       p.transaction_amount AS transactionAmount,
-       CAST(timezone('UTC', p.transaction_date) AS DATE) AS transactionDate,
-       m.merchant_category AS merchantCategory
-FROM risk_triggers t
-JOIN cardholders c ON t.customer_id = c.customer_id
-JOIN payments p ON t.transaction_id = p.transaction_id
-LEFT JOIN merchants m ON p.merchant_id = m.merchant_id
-WHERE t.risk_trigger_date >= TIMESTAMPTZ '2025-02-14 00:00:00+00'
-  AND t.risk_trigger_date < TIMESTAMPTZ '2025-02-15 00:00:00+00'
-  AND t.risk_score > 10 AND c.is_active
-  AND p.transaction_status IS NOT NULL AND p.transaction_status NOT IN ('CANCELLED', 'FAILED')
-ORDER BY riskScore DESC, riskTriggerDate DESC, customerLpid
-"""
-
-
 def event_category_query(spark: SparkSession, root: str) -> DataFrame:
     """Raw events with their category and whether a valid payload names personal data at top level."""
     raw = read_table(spark, root, "raw_events")

@@ -130,7 +130,9 @@ def text_lines(reader, directory: str, glob: str = "*.jsonl") -> DataFrame:
     ``reader`` is ``spark.read`` or ``spark.readStream``.  ``file_name`` is the path relative to ``directory``.
     """
     plain = directory.rstrip("/").replace("file://", "").replace("file:", "") + "/"
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    # The path comes as a URL, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, r"^file:(//)?", "")
     return (reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", glob).load(directory)
             .select(F.regexp_replace(path, "^" + _regex_escape(plain), "").alias("file_name"),

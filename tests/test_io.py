@@ -186,3 +186,12 @@ def test_rows_without_a_full_key_are_kept_aside(spark):
     rows = spark.createDataFrame([(1, "a"), (None, "b"), (3, None)], "Id int, Name string")
     assert [r.id for r in cassandra.prepare_rows(rows, ["Id"]).collect()] == [1, 3]
     assert [r.name for r in cassandra.rejected_rows(rows, ["Id"]).collect()] == ["b"]
+
+
+def test_file_names_come_back_as_they_are(spark, tmp_path):
+    names = ["a b.jsonl", "50%.jsonl", "x+y.jsonl", "caf\u00e9 (1).jsonl"]
+    (tmp_path / "in box").mkdir()
+    for name in names:
+        (tmp_path / "in box" / name).write_text("{}\n", encoding="utf-8")
+    found = src.read_jsonl_lines(spark, str(tmp_path / "in box")).collect()
+    assert sorted(row.file_name for row in found) == sorted(names)

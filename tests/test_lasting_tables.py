@@ -11,7 +11,8 @@ import pytest
 from oracle import assert_same, duck_rows
 from pyspark.sql import functions as F
 
-from ledgerline.plans import cardholders, incremental_events, payments, personal_data, risk_reports, risk_store
+from ledgerline.plans import (cardholders, incremental_events, payments, personal_data, risk_jobs, risk_reports,
+                              risk_store)
 from ledgerline.streaming import jobs, publish
 from ledgerline.streaming.decode import validate_topic_fields
 
@@ -126,6 +127,24 @@ def test_reconciliation_on_hand_made_rows(spark):
                      ("c", 3): ("MISSING", 1), ("d", 1): ("EXTRA", None)}
 
 
+def test_qualifying_triggers_on_hand_made_rows(spark):
+    holders = spark.createDataFrame([(1, "C1", "t1", True), (2, "C2", "t2", False), (3, "C3", None, True)],
+                                    "customer_id long, customer_lpid string, card_token string, is_active boolean")
+    paid = spark.createDataFrame([(10, 7, Decimal(5), at(13, 23), "COMPLETED"), (11, 8, None, at(14), "pending"),
+                                  (12, 7, Decimal(1), at(14), "FAILED"), (13, 7, Decimal(1), at(14), None)],
+                                 "transaction_id long, merchant_id long, transaction_amount decimal(15,2), "
+                                 "transaction_date timestamp, transaction_status string")
+    shops = spark.createDataFrame([(7, "DINING")], "merchant_id long, merchant_category string")
+    fired = [(1, 10, 75, at(14, 1)), (3, 11, 30, at(14, 2)), (2, 10, 90, at(14, 1)), (1, 12, 90, at(14, 1)),
+             (1, 13, 90, at(14, 1)), (1, 10, 10, at(14, 1)), (1, 10, 80, at(15)), (1, 10, 75, at(14, 3)), (1, 99, 90, at(14, 1))]
+    triggers = spark.createDataFrame([(c, t, Decimal(s), w) for c, t, s, w in fired],
+                                     "customer_id long, transaction_id long, risk_score decimal(10,2), risk_trigger_date timestamp")
+    found = risk_jobs.risk_trigger_extract(holders, triggers, paid, shops, day(14)).collect()
+    assert [(row.customerLpid, int(row.riskScore), row.riskIndicator, row.transactionDate, row.merchantCategory, row.riskTriggerDate.hour)
+            for row in found] == [("C1", 75, "HIGH", day(13), "DINING", 3), ("C1", 75, "HIGH", day(13), "DINING", 1),
+                                  ("C3", 30, "LOW", day(14), None, 2)]
+
+
 def test_latest_summaries_read_their_dates_only(spark, small):
     found = risk_reports.latest_daily_summaries_query(spark, small)
     assert_same(found, risk_reports.LATEST_DAILY_SUMMARIES_SQL, small, ordered=True)
