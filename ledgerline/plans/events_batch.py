@@ -24,7 +24,7 @@ from ledgerline.operators.dedup import asc, dedup_by_key, dedup_ordered
 from ledgerline.operators.joins import exclude_holidays
 from ledgerline.operators.transforms import add_audit_columns, cast_timestamps, drop_columns, fill_nulls
 from ledgerline.session import as_date, run_instant, work_folder
-from ledgerline.sinks.files import JSON_EXACT, cluster_for_write
+from ledgerline.sinks.files import JSON_EXACT, restore_partition_text, write_partitioned
 from ledgerline.sources.files import read_table, scan_dated, scan_lookback
 
 log = logging.getLogger(__name__)
@@ -48,31 +48,25 @@ def daily_batch(raw: DataFrame, logical_date: _dt.date, processed_at: _dt.dateti
 
 
 def write_batch(df: DataFrame, path: str) -> None:
-    """Write partitioned by event date and type; only the partitions present are replaced.
-
-    Rows are first clustered by the partition columns, so each task writes
-    whole partitions and a day yields one file per type rather than one per
-    task and type.
-    """
-    (cluster_for_write(df, BATCH_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*BATCH_PARTITIONS).parquet(path))
+    """Write partitioned by event date and type; only the partitions present are replaced."""
+    write_partitioned(df, path, mode="overwrite", partition_by=BATCH_PARTITIONS, dynamic_overwrite=True)
 
 
 def write_day(df: DataFrame, path: str, day: _dt.date) -> None:
     """Write one date's events by type, replacing all that ``path`` holds of that date, also types now gone."""
-    (cluster_for_write(df.drop("event_date"), ["event_type"]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("event_type").parquet(f"{path}/event_date={day}"))
+    write_partitioned(df.drop("event_date"), f"{path}/event_date={day}", mode="overwrite", partition_by=["event_type"],
+                      options={"partitionOverwriteMode": "static"})
 
 
 def read_batch(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read the partitioned batch output back in its column order and types."""
     df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
-    return df.select(*BATCH_COLUMNS)
+    return restore_partition_text(df).select(*BATCH_COLUMNS)
 
 
 _BATCH_SCHEMA = ("event_id string, source_system string, event_timestamp timestamp, raw_payload string, "
                  "is_processed boolean, created_at timestamp, batch_date date, processed_at timestamp, "
-                 "pipeline_version string, event_date date, event_type string")
+                 "pipeline_version string, event_type__text string, event_date date, event_type string")
 
 
 def run_daily_batch(spark: SparkSession, raw: DataFrame, logical_date: _dt.date, output: str,

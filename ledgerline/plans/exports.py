@@ -19,11 +19,10 @@ from ledgerline.sources.files import read_table
 
 
 def sink_json_query(spark: SparkSession, root: str) -> DataFrame:
-    """Write the risk file as JSON Lines twice (the second replaces the first); return the lines."""
+    """Write the risk file as JSON Lines, replacing earlier output; return the lines."""
     feed = read_table(spark, root, "risk_feed")
     path = work_folder(spark, "risk_feed_json")
     write_json(feed, path)
-    write_json(feed, path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
@@ -32,7 +31,6 @@ def sink_csv_query(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "risk_feed")
     path = work_folder(spark, "risk_feed_csv")
     write_csv(feed, path)
-    write_csv(feed, path)
     return read_csv_exact(spark, path, feed.schema)
 
 

@@ -26,7 +26,7 @@ from ledgerline.plans.quality import (duplicate_key_check, duplicate_keys_by_day
                                       quality_gate, quality_gate_by_day)
 from ledgerline.plans.risk_reports import top_high_risk_customers
 from ledgerline.session import as_date, run_instant, work_folder
-from ledgerline.sinks.files import cluster_for_write, write_audit_extract
+from ledgerline.sinks.files import write_audit_extract, write_partitioned
 from ledgerline.sinks.rest import send_and_record
 from ledgerline.sources.files import read_table, scan_dated
 from ledgerline.sources.jdbc import scan_with_fallback
@@ -242,8 +242,7 @@ def run_risk_backfill(spark: SparkSession, root: str, first: _dt.date, last: _dt
     rows = risk_backfill_rows(*(read_table(spark, root, name) for name in
                                 ("cardholders", "risk_triggers", "payments", "merchants")), first, last, instant)
     table = f"{base}/risk_table"
-    (cluster_for_write(rows, ["processDate"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("processDate").parquet(table))
+    write_partitioned(rows, table, mode="overwrite", partition_by=["processDate"], dynamic_overwrite=True)
 
     def stored() -> DataFrame:
         return (spark.read.schema(rows.schema).parquet(table)

@@ -305,18 +305,20 @@ FROM payments p JOIN merchants m ON p.merchant_id = m.merchant_id
 """
 
 
+RISK_COLUMNS = ["customerLpid", "custcardTokens", "riskScore", "riskIndicator", "transactionAmount", "transactionDate",
+                "merchantCategory"]
+
+
 def union_all_query(spark: SparkSession, root: str) -> DataFrame:
-    """Two process dates of the stored risk table combined by column name, repeats kept."""
-    h = _t(spark, root, "risk_history")
-    first = h.where(F.col("processDate") == F.lit(_dt.date(2025, 2, 13)))
-    second = h.where(F.col("processDate") == F.lit(DAY)).select(*reversed(h.columns))
-    return T.union_all([first, second])
+    """The stored risk rows and those of the risk file, combined by column name, repeats kept."""
+    stored = _t(spark, root, "risk_history").select(*RISK_COLUMNS)
+    return T.union_all([stored, conform_risk_schema_query(spark, root).select(*reversed(RISK_COLUMNS))])
 
 
-UNION_ALL_SQL = """
-SELECT * FROM risk_history WHERE processDate = DATE '2025-02-13'
+UNION_ALL_SQL = f"""
+SELECT {", ".join(RISK_COLUMNS)} FROM risk_history
 UNION ALL
-SELECT * FROM risk_history WHERE processDate = DATE '2025-02-14'
+SELECT {", ".join(RISK_COLUMNS)} FROM ({CONFORM_RISK_SCHEMA_SQL})
 """
 
 
@@ -365,14 +367,17 @@ FROM risk_triggers t JOIN payments p ON t.transaction_id = p.transaction_id
 
 
 def incremental_extract_query(spark: SparkSession, root: str, day: _dt.date = DAY) -> DataFrame:
-    """The day's unprocessed raw events not yet staged (staging starts empty)."""
+    """The day's unprocessed raw events that a run at noon had not staged yet."""
     raw = _t(spark, root, "raw_events")
-    staged = raw.limit(0)
+    noon = _dt.datetime.combine(day, _dt.time(12), _dt.timezone.utc)
+    staged = raw.where(F.col("event_timestamp") < F.lit(noon))
     return joins.incremental_extract(raw, staged, day)
 
 
 INCREMENTAL_EXTRACT_SQL = """
-SELECT * FROM raw_events WHERE event_date = DATE '2025-02-14' AND is_processed = false
+SELECT * FROM raw_events r WHERE event_date = DATE '2025-02-14' AND is_processed = false
+  AND NOT EXISTS (SELECT 1 FROM raw_events s WHERE s.event_id = r.event_id AND s.event_date = DATE '2025-02-14'
+                  AND s.event_timestamp < TIMESTAMPTZ '2025-02-14 12:00:00+00')
 """
 
 

@@ -6,9 +6,10 @@ order, so a fan-out of n targets computes the plan once, not n times.
 
 from __future__ import annotations
 
+import contextlib
 import dataclasses
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +44,49 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str
     ``dynamic_overwrite`` replaces only the partitions present in ``df``
     (a rerun of one day replaces that day and leaves the others).
     ``mode="merge"`` is not a file save mode; use ``operators.history.upsert``.
+
+    Folder names turn empty text to null, so the files hold a copy of each text column that folders are named by;
+    ``restore_partition_text`` puts it back after reading.
     """
     if mode == "merge":
         raise ValueError("merge is an upsert: use operators.history.upsert and write the new state")
-    out = cluster_for_write(df, list(partition_by)) if partition_by else df
+    copies = {f"{name}{TEXT_COPY}": F.col(name) for name, kind in df.dtypes if name in partition_by and kind == "string"}
+    out = cluster_for_write(df.withColumns(copies), list(partition_by)) if partition_by else df
     writer = out.write.format(fmt).mode(mode).options(**dict(options or {}))
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    with small_write_tasks(df.sparkSession) if partition_by else contextlib.nullcontext():
+        writer.save(path)
+
+
+TEXT_COPY = "__text"
+
+
+def restore_partition_text(df: DataFrame) -> DataFrame:
+    """Text columns that folders are named by, as they were before ``write_partitioned``, empty text included."""
+    names = [name.removesuffix(TEXT_COPY) for name in df.columns if name.endswith(TEXT_COPY)]
+    return df.withColumns({name: F.coalesce(name, f"{name}{TEXT_COPY}") for name in names}).drop(
+        *[f"{name}{TEXT_COPY}" for name in names])
+
+
+@contextlib.contextmanager
+def small_write_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let several tasks share a small write, as making its many folders takes longer than writing the rows.
+
+    Adaptive execution otherwise merges all partitions under 1 MB.  Large writes are not affected.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "64k")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def cluster_for_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from ledgerline.functions.columns import utc_date
 from ledgerline.functions.masking import DEFAULT_POLICY, mask_map_values
 from ledgerline.operators.dedup import asc, dedup_ordered
 from ledgerline.plans.activity import ingest_records
-from ledgerline.sinks.files import JSON_TIMES, Target, cluster_for_write
+from ledgerline.sinks.files import JSON_TIMES, Target, write_partitioned
 from ledgerline.sources.files import number_lines, text_lines
 from ledgerline.streaming.decode import DECODED_COLUMNS, DEAD_LETTER_COLUMNS, dead_letters, decode_check, \
     decoded_events
@@ -254,9 +254,7 @@ def start_configured_row_stream(messages: DataFrame, output: str, dead_letter_ou
             if on_error == "fail" and not bad.isEmpty():
                 raise ValueError(f"micro-batch {batch_id} holds rows that cannot be loaded")
             rows = good.select(*DECODED_COLUMNS, "partition", "offset").withColumn("event_date", utc_date("event_ts"))
-            (cluster_for_write(rows, ["event_date", "event_type"])
-             .write.mode("overwrite").partitionBy("event_date", "event_type")
-             .parquet(_batch_path(output, batch_id)))
+            write_partitioned(rows, _batch_path(output, batch_id), mode="overwrite", partition_by=["event_date", "event_type"])
             if on_error == "route_to_dlq":
                 bad.write.mode("overwrite").parquet(_batch_path(dead_letter_output, batch_id))
         finally:

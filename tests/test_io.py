@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import events_batch, exports
 from ledgerline.sinks import rest
-from ledgerline.sinks.files import Target, target_row_check, write_partitioned, write_targets
+from ledgerline.sinks.files import (Target, read_csv_exact, restore_partition_text, target_row_check, write_csv, write_json,
+                                    write_partitioned, write_targets)
 from ledgerline.sources import files as src
 from ledgerline.sources.jdbc import scan_jdbc_query, scan_with_fallback
 from oracle import spark_rows
@@ -67,6 +68,33 @@ def test_dynamic_overwrite_replaces_only_present_dates(spark, tmp_path):
         write_partitioned(b, path, mode="merge")
 
 
+def test_empty_text_survives_a_partitioned_write(spark, tmp_path):
+    rows = [(1, "", "a"), (2, None, "b"), (3, "x/y z", "")]
+    df = spark.createDataFrame(rows, "v int, kind string, other string")
+    path = str(tmp_path / "t")
+    write_partitioned(df, path, mode="overwrite", partition_by=["kind"])
+    assert bag(restore_partition_text(spark.read.parquet(path)).select(*df.columns)) == bag(df)
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, tmp_path):
+    df = spark.range(40_000).selectExpr("id", "sha2(CAST(id AS string), 256) AS text", "id % 50 AS kind")
+    path = str(tmp_path / "t")
+    write_partitioned(df, path, mode="overwrite", partition_by=["kind"])
+    files = {row[0].rsplit("/", 1)[1].split("-")[1] for row in spark.read.parquet(path).select("_metadata.file_path").distinct().collect()}
+    assert len(files) > 3  # the number after "part-" is the task's
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize", None) in (None, "1MB", "1048576b")
+
+
+def test_json_and_csv_writes_replace_earlier_output(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "v int, text string")
+    for write, read in ((write_json, spark.read.schema(df.schema).json),
+                        (write_csv, lambda path: read_csv_exact(spark, path, df.schema))):
+        path = str(tmp_path / write.__name__)
+        write(df.limit(1), path)
+        write(df, path)
+        assert bag(read(path)) == bag(df)
+
+
 def test_readers(spark, tmp_path):
     (tmp_path / "a.csv").write_text("﻿id,name\n1,\n2,x y\n", encoding="utf-8")
     (tmp_path / "p.txt").write_text("id|name\n1|a\n", encoding="utf-8")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import activity, events_batch, payments, quality, risk_jobs, staged_elt
 from oracle import assert_same, duck_rows, spark_rows
@@ -36,6 +37,12 @@ def test_daily_batch_rerun_replaces(spark, medium, tmp_path):
     assert spark.read.parquet(path).count() > first
 
 
+def test_empty_event_types_stay_empty(spark, medium, tmp_path):
+    raw = spark.read.parquet(f"{medium}/raw_events.parquet").withColumn("event_type", F.lit(""))
+    day = events_batch.run_daily_batch(spark, raw, dt.date(2025, 2, 14), str(tmp_path / "batch"), NOW)
+    assert [tuple(row) for row in day.select("event_type").distinct().collect()] == [("",)]
+
+
 def test_cleanse_matches_sql(spark, root):
     out = events_batch.job_cleanse_query(spark, root, now=NOW).drop("processed_at")
     assert_same(out, events_batch.CLEANSE_ROWS_SQL, root)
