@@ -57,13 +57,10 @@ def decode_check(messages: DataFrame) -> DataFrame:
                                "__error": error})
 
 
-def decoded_events(checked: DataFrame, keep_event_time: bool = False) -> DataFrame:
+def decoded_events(checked: DataFrame) -> DataFrame:
     """Decodable messages as event rows: key text, broker time, fields, payload map, event time.
 
-    ``keep_event_time`` keeps the watermark on ``event_ts`` for a later
-    stateful step; use it only after a stateful step, where the filter is
-    not pushed back into the parsing.  Otherwise the rows are selected
-    with ``select_where`` so each message is parsed once.
+    The rows are selected with ``select_where`` so each message is parsed once.
     """
     d = F.col("__data")
     cols = [
@@ -74,11 +71,9 @@ def decoded_events(checked: DataFrame, keep_event_time: bool = False) -> DataFra
         d.getField("source_system").alias("source_system"),
         d.getField("timestamp_ms").alias("timestamp_ms"),
         d.getField("payload").alias("payload"),
-        F.col("__event_ts").alias("event_ts") if keep_event_time else F.col("__event_ts").alias("event_ts", metadata={}),
+        F.col("__event_ts").alias("event_ts", metadata={}),
         F.col("topic"), F.col("partition"), F.col("offset"),
     ]
-    if keep_event_time:
-        return checked.where(F.col("__error").isNull()).select(*cols)
     return select_where(checked, F.col("__error").isNull(), cols)
 
 

@@ -5,8 +5,7 @@ Every job is a checkpointed streaming query.  Outputs written through
 batch is replayed after a failure, so a restart neither loses nor repeats
 rows.  Every copy of a redelivered event is stored with its place in the
 topic, and readers take the earliest one, so storing events needs no state.
-Window counts drop copies within their lateness bound, so their state stays
-bounded however long the stream runs.
+Window counts without copies look back no further than their lateness bound.
 """
 
 from __future__ import annotations
@@ -92,21 +91,6 @@ def checked_topic(messages: DataFrame, topic: str | None = RAW_TOPIC) -> DataFra
     return decode_check(rows)
 
 
-def drop_redeliveries(checked: DataFrame, horizon: str, time_col: str = "timestamp") -> DataFrame:
-    """Drop copies of an event id that arrive within ``horizon`` of the first one.
-
-    State for an id lives that long, so later copies pass, or are dropped as late.  Use it before window counts,
-    which leave late events out anyway; for the events themselves, store every copy and read them with
-    ``read_first_copies``.  Undecodable messages are told apart by their place in the topic.
-    """
-    data_id = F.variant_get(F.col("__data.event_id"), "$", "string")
-    key = F.when(F.col("__error").isNull(), F.concat(F.lit("id:"), data_id)).otherwise(
-        F.concat_ws("/", F.lit("dead"), F.col("topic"), F.col("partition").cast("string"),
-                    F.col("offset").cast("string")))
-    return (checked.withColumn("__dedup_key", key).withWatermark(time_col, horizon)
-            .dropDuplicatesWithinWatermark(["__dedup_key"]))
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
@@ -204,20 +188,49 @@ def tumbling_count_stream(messages: DataFrame, size: str = "5 minutes") -> DataF
     return windowed_counts(events, size)
 
 
-def configured_count_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Sliding-window counts of allowed, complete events without redeliveries.
+def start_configured_count_stream(messages: DataFrame, output: str, settings: StreamSettings,
+                                  lateness: str = LATENESS) -> StreamingQuery:
+    """Count allowed, complete events in sliding windows, each event once and by its earliest copy.
 
-    One watermark on event time serves both stateful steps: a redelivery
-    within the lateness bound is dropped by the dedup state, a later one is
-    dropped as late.
+    Redeliveries are dropped before the fields are checked: within a micro-batch by their place in the topic, and against
+    the ids of earlier batches.  An event is left out when it is more than ``lateness`` behind the latest of the earlier
+    batches, so only the ids of events since then are read.  Each batch stores the counts that it adds; read them with
+    ``read_added_counts``.
     """
-    deduped = drop_redeliveries(checked_topic(messages), lateness, time_col="__event_ts")
-    events = decoded_events(deduped, keep_event_time=True)
-    complete = F.lit(True)
-    for c in REQUIRED_FIELDS:
-        complete = complete & F.col(c).isNotNull()
-    kept = events.where(complete & F.col("event_type").isin(ALLOWED_TYPES))
-    return windowed_counts(kept, "5 minutes", "2 minutes", lateness=None)
+    spark = messages.sparkSession
+    seen_schema, latest_schema = "event_id string, event_ts timestamp", "latest timestamp"
+    spark.createDataFrame([], seen_schema).write.mode("overwrite").parquet(_batch_path(f"{output}/seen", -1))
+    spark.createDataFrame([], latest_schema).write.mode("overwrite").parquet(_batch_path(f"{output}/latest", -1))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def earlier(name: str, schema: str) -> DataFrame:
+            stored = batch.sparkSession.read.schema(f"{schema}, batch int").parquet(f"{output}/{name}")
+            return stored.where(F.col("batch") < batch_id)
+
+        bound = earlier("latest", latest_schema).agg(
+            (F.max("latest") - F.expr(f"INTERVAL {lateness}")).alias("bound")).first()["bound"]
+        on_time = F.lit(True) if bound is None else F.col("event_ts").isNull() | (F.col("event_ts") >= F.lit(bound))
+        known = earlier("seen", seen_schema).where(on_time).select("event_id")
+        first = dedup_ordered(decoded_events(batch), ["event_id"], [asc(c) for c in POSITION])
+        fresh = first.where(on_time).join(known, "event_id", "left_anti").persist()
+        try:
+            kept = fresh.where(F.col("event_ts").isNotNull() & F.col("event_type").isin(ALLOWED_TYPES))
+            windowed_counts(kept, "5 minutes", "2 minutes", lateness=None).write.mode("overwrite") \
+                .parquet(_batch_path(f"{output}/counts", batch_id))
+            fresh.agg(F.max("event_ts").alias("latest")).write.mode("overwrite") \
+                .parquet(_batch_path(f"{output}/latest", batch_id))
+            fresh.select("event_id", "event_ts").write.mode("overwrite").parquet(_batch_path(f"{output}/seen", batch_id))
+        finally:
+            fresh.unpersist()
+
+    return settings.apply(checked_topic(messages).writeStream.foreachBatch(write_batch)).start()
+
+
+def read_added_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The count of each window and type, summed over the micro-batches."""
+    added = spark.read.parquet(f"{output}/counts")
+    return (added.groupBy("window_start", "window_end", "event_type").agg(F.sum("event_count").alias("event_count"))
+            .select(*COUNT_COLUMNS))
 
 
 ON_ERROR_MODES = ("route_to_dlq", "skip", "fail")

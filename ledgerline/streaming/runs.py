@@ -102,11 +102,10 @@ def sliding_counts_run(spark: SparkSession, root: str) -> DataFrame:
 def configured_stream_run(spark: SparkSession, root: str) -> DataFrame:
     rows, dead, counts_out = (work_folder(spark, "configured_rows"), work_folder(spark, "configured_dead"),
                               work_folder(spark, "configured_counts"))
-    counts = S.configured_count_stream(message_stream(spark, root))
     q1 = S.start_configured_row_stream(message_stream(spark, root), rows, dead, run_settings(spark, "configured_rows"))
-    q2 = S.start_count_stream(counts, counts_out, run_settings(spark, "configured_counts"))
+    q2 = S.start_configured_count_stream(message_stream(spark, root), counts_out, run_settings(spark, "configured_counts"))
     await_all(spark, q1, q2)
-    return S.read_counts(spark, counts_out)
+    return S.read_added_counts(spark, counts_out)
 
 
 def masked_events_run(spark: SparkSession, root: str) -> DataFrame:

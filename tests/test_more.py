@@ -177,13 +177,13 @@ def test_sliding_counts(spark, odd, tmp_path):
 
 def test_configured_stream(spark, odd, tmp_path):
     src = stage(spark, odd, str(tmp_path / "in"))
-    counts = S.configured_count_stream(S.message_file_stream(spark, src, 1))
     rows, dead, out = str(tmp_path / "rows"), str(tmp_path / "dead"), str(tmp_path / "counts")
     q1 = S.start_configured_row_stream(S.message_file_stream(spark, src, 1), rows, dead, S.StreamSettings(str(tmp_path / "c1"), available_now=True))
-    q2 = S.start_count_stream(counts, out, S.StreamSettings(str(tmp_path / "c2"), available_now=True))
+    q2 = S.start_configured_count_stream(S.message_file_stream(spark, src, 1), out,
+                                         S.StreamSettings(str(tmp_path / "c2"), available_now=True))
     q1.awaitTermination()
     q2.awaitTermination()
-    got = {(r[0], r[2]): r[3] for r in S.read_counts(spark, out).collect()}
+    got = {(r[0], r[2]): r[3] for r in S.read_added_counts(spark, out).collect()}
     full, on_time = _window_reference(odd, 5, 2, dedup=True, allowed=S.ALLOWED_TYPES)
     _check_counts(got, full, on_time)
     stored = spark.read.parquet(rows)
@@ -197,6 +197,27 @@ def test_configured_stream(spark, odd, tmp_path):
     assert letters.count() > 0 and letters.where("error IS NULL").count() == 0
 
 
+def test_the_earliest_copy_of_an_event_is_counted(spark, tmp_path):
+    # Messages made up for the test: copies of one event differ in type or time, within a batch and across batches.
+    noon = int(dt.datetime(2025, 2, 14, 12, tzinfo=dt.timezone.utc).timestamp())
+
+    def message(event, kind, minute, arrival):
+        value = json.dumps({"event_id": event, "event_type": kind, "source_system": "web", "payload": {}, "metadata": {},
+                            "timestamp_ms": str((noon + 60 * minute) * 1000)})
+        return (None, value.encode(), "raw.events", arrival % 3, arrival, dt.datetime.fromtimestamp(noon + arrival, dt.timezone.utc), 0)
+
+    batches = [[message("a", "click", 9, 5), message("a", "login", 1, 2), message("b", None, 1, 3), message("a", "logout", 1, 4)],
+               [message("b", "login", 1, 20), message("a", "purchase", 2, 21), message("c", "login", 1, 22)]]
+    for order in (1, -1):
+        source, out = str(tmp_path / f"in{order}"), str(tmp_path / f"out{order}")
+        for rows in batches:
+            spark.createDataFrame(rows[::order], S.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+            settings = S.StreamSettings(str(tmp_path / f"checkpoint{order}"), available_now=True)
+            S.start_configured_count_stream(S.message_file_stream(spark, source), out, settings).awaitTermination()
+        found = {(row.window_start.minute, row.event_type): row.event_count for row in S.read_added_counts(spark, out).collect()}
+        assert found == {(58, "login"): 2, (0, "login"): 2}  # a at 12:01 and c at 12:01, as b first came without a type
+
+
 def test_risk_deliveries(spark, medium, tmp_path):
     import datetime as _d
 
