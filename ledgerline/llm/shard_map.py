@@ -7,6 +7,7 @@ version number, and rebalancing writes a new version in which as few slots as po
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -77,6 +78,27 @@ def read_slot_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{folder}/version={version}").withColumn("map_version", F.lit(version))
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The greatest version of the maps under ``folder``, 0 if there is none."""
+    try:
+        return spark.read.parquet(folder).agg(F.max("version")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
+def rebalance(loads: DataFrame, shards: int, folder: str) -> DataFrame:
+    """Edit the latest map under ``folder`` for the present loads and number of shards, and store it as the next version.
+
+    Slots move only where a shard is overfull or gone.  Earlier versions stay readable.
+    """
+    spark = loads.sparkSession
+    version = latest_version(spark, folder)
+    current = read_slot_map(spark, folder, version) if version else None
+    return store_slot_map(assign_slots(loads, shards, current), folder, version + 1)
+
+
 def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """The shard of each record and its position there, counted from 0 without gaps.
 
@@ -93,8 +115,10 @@ def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
                     F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version"))
 
 
-def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
-    """Put every document into one of ``shards`` shards of near equal bytes, by a new slot map.
+def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS, folder: str | None = None) -> DataFrame:
+    """Put every document into one of ``shards`` shards of near equal bytes.
+
+    ``folder`` keeps the versions of the slot map from run to run, so that few records move; without it the map is new.
 
     Returns a row for each document: doc_id, size (text bytes and 8), text_crc32, the law that holds
     (``bytes``), shard, slot (position in the shard) and grown_shard (null under this law), with the virtual
@@ -102,8 +126,8 @@ def shard_documents(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFra
     an empty table gives no rows; columns other than doc_id and text are ignored.
     """
     records = stored(sized_records(docs, slots), "sized-records")
-    folder = work_folder(docs.sparkSession, "slot-map")
-    return place_records(records, store_slot_map(assign_slots(slot_loads(records), shards), folder, version=1))
+    folder = folder or work_folder(docs.sparkSession, "slot-map")
+    return place_records(records, rebalance(slot_loads(records), shards, folder))
 
 
 def sharded_documents_query(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
