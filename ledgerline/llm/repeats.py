@@ -7,7 +7,7 @@ anchor are ever compared, and a stretch whose anchor is unique in the corpus is
 1. Each document sends one entry for each anchor: its hash, and a hash of the whole stretch of windows that
    have this anchor.  A stretch that occurs earlier as a whole needs no comparison.
 2. Only the first of each set of equal stretches goes on, and only if other stretches have the same anchor.
-   These are compared window by window.
+   These are put in suffix order, and a window is repeated if the longest previous factor at its start covers it.
 
 Positions are ordered by document id, then by ``version`` (a hash of the text, which tells rows with the same id or
 without one apart), then by start.  Rows with the same id and text count as one document.
@@ -89,40 +89,81 @@ def judge_stretches(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[earlier], found[~earlier & shared]
 
 
-def order_windows(units: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """Rank of each start in the suffix order of ``units``, by its first ``window`` units (equal: equal rank).
+def prefix_ranks(units: np.ndarray, window: int) -> list[tuple[int, np.ndarray]]:
+    """For prefixes of 1, 2, 4, ... units, at most ``window``: the rank of each position's prefix among all of them."""
+    ranks, size = [(1, np.unique(units, return_inverse=True)[1].astype(np.uint64))], 1
+    while size * 2 <= window:
+        ahead = np.zeros(len(units), np.uint64)
+        ahead[:-size] = ranks[-1][1][size:]
+        pair = (ranks[-1][1] << np.uint64(32)) | ahead
+        size *= 2
+        ranks.append((size, np.unique(pair, return_inverse=True)[1].astype(np.uint64)))
+    return ranks
 
-    Ranks of short prefixes are combined to those of prefixes twice as long.
+
+def common_prefixes(ranks: list[tuple[int, np.ndarray]], left: np.ndarray, right: np.ndarray, window: int) -> np.ndarray:
+    """How many units the suffixes at ``left`` and ``right`` share, up to ``window``."""
+    shared, last = np.zeros(len(left), np.int64), len(ranks[0][1]) - 1
+    for size, rank in reversed(ranks):
+        same = rank[np.minimum(left + shared, last)] == rank[np.minimum(right + shared, last)]
+        shared += size * (same & (np.maximum(left, right) + shared <= last))
+    return np.minimum(shared, window)
+
+
+def shared_with_smaller(position: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """What each suffix shares with the previous smaller position in suffix order (0 if there is none).
+
+    ``common`` is what each suffix shares with the one before it.  The search skips blocks of 1, 2, 4, ... suffixes
+    whose positions are all larger, then halves the first block that holds a smaller one.  It ends where nothing is
+    shared any more.
     """
-    rank, size = units, 1
-    while size < window:
-        step = min(size, window - size)
-        ahead = np.zeros(len(rank), np.uint64)
-        ahead[:-step] = rank[step:]
-        pair = (rank.astype(np.uint64) << np.uint64(32)) | ahead
-        if size + step == window:
-            pair = pair[starts]
-        rank = np.unique(pair, return_inverse=True)[1].astype(np.uint64)
-        size += step
-    return rank if window > 1 else rank[starts]
-
-
-def earlier_windows(units: np.ndarray, starts: np.ndarray, docs: np.ndarray, places: np.ndarray,
-                    window: int) -> np.ndarray:
-    """Which windows have a previous factor: the same ``window`` units at an earlier position.
-
-    In suffix order, with equal windows ordered by position, the previous smaller position of an entry is
-    its neighbour; the longest previous factor reaches ``window`` units exactly if that neighbour has the
-    same window, and the next smaller position never has it.  Equal positions are not earlier.
+    lowest, shared = [position], [common]
+    while len(lowest[-1]) > 1:
+        even = len(lowest[-1]) // 2 * 2  # a block without a partner is never a whole block to the left of a suffix
+        lowest.append(np.minimum(lowest[-1][:even:2], lowest[-1][1:even:2]))
+        shared.append(np.minimum(shared[-1][:even:2], shared[-1][1:even:2]))
+    found = np.zeros(len(position), common.dtype)
+    entry = np.flatnonzero(common > 0)
+    end, reach = entry.copy(), common[entry]  # blocks before ``end`` are left; ``reach`` is shared with the last of them
+    for level in range(len(lowest)):
+        odd = np.flatnonzero(end & 1)
+        block = end[odd] - 1
+        smaller = lowest[level][block] < position[entry[odd]]
+        inside, at, length = entry[odd[smaller]], block[smaller], reach[odd[smaller]]
+        for below in range(level - 1, -1, -1):
+            at = 2 * at + 1
+            skipped = lowest[below][at] >= position[inside]
+            length = np.where(skipped, np.minimum(length, shared[below][at]), length)
+            at = at - skipped
+        found[inside] = length
+        passed = odd[~smaller]
+        reach[passed] = np.minimum(reach[passed], shared[level][block[~smaller]])
+        open_ = reach > 0
+        open_[odd[smaller]] = False
+        entry, end, reach = entry[open_], end[open_] >> 1, reach[open_]
+        entry, end, reach = entry[end > 0], end[end > 0], reach[end > 0]
+    return found
+
+
+def previous_factors(units: np.ndarray, starts: np.ndarray, docs: np.ndarray, places: np.ndarray,
+                     window: int) -> np.ndarray:
+    """The longest previous factor at each start: how many units from there on also stand at an earlier position.
+
+    Lengths are counted up to ``window``.  The suffixes are put in order, and each is compared with the previous and the
+    next one of smaller position: no other earlier suffix shares more with it.  Equal positions are not earlier.
     """
-    rank = order_windows(units, starts, window)
-    order = np.lexsort((places, docs, rank))
-    rank, docs, places = rank[order], docs[order], places[order]
-    opens = np.r_[True, rank[1:] != rank[:-1]]
-    first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
-    earlier = np.zeros(len(order), bool)
-    earlier[order] = (docs != docs[first]) | (places != places[first])
-    return earlier
+    ranks = prefix_ranks(units, window)
+    size, rank = ranks[-1]
+    position = (docs.astype(np.int64) << 32) | places
+    order = np.lexsort((position, rank[starts + window - size], rank[starts]))
+    starts, position = starts[order], position[order]
+    common = np.zeros(len(order), np.int64)
+    common[1:] = common_prefixes(ranks, starts[:-1], starts[1:], window)
+    before = shared_with_smaller(position, common)
+    after = shared_with_smaller(position[::-1], np.r_[0, common[:0:-1]])[::-1]
+    factors = np.zeros(len(order), np.int64)
+    factors[order] = np.maximum(before, after)
+    return factors
 
 
 def numbered(docs: np.ndarray, versions: np.ndarray) -> np.ndarray:
@@ -211,7 +252,6 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             units = np.frombuffer(b"".join(table.column("body").to_pylist()), values_type)
-            units = np.unique(units, return_inverse=True)[1].astype(np.uint64)
             docs, versions, start, length = (table.column(name).to_numpy() for name in ("doc", "version", "start", "length"))
             number = numbered(docs, versions)
             row = np.zeros(number.max() + 1, np.int64)
@@ -219,7 +259,7 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
             opens = np.cumsum(np.r_[0, length[:-1] + window - 1])
             within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
             doc, place = np.repeat(number, length), np.repeat(start, length) + within
-            found = earlier_windows(units, np.repeat(opens, length) + within, doc, place, window)
+            found = previous_factors(units, np.repeat(opens, length) + within, doc, place, window) >= window
             doc, start, length = runs(doc[found], place[found])
             yield pa.record_batch([pa.array(docs[row[doc]]), pa.array(versions[row[doc]]), pa.array(start.astype(np.int32)),
                                    pa.array(length.astype(np.int32))], names=["doc", "version", "start", "length"])

@@ -2,8 +2,8 @@
 
 The longest-previous-factor array of a text tells, for each position, how long a string starting there also
 starts earlier; it follows from the suffix array by the previous and next smaller positions.  Here the suffixes
-that can repeat are brought together by anchors (see ``repeats``), each group is put in suffix order, and every
-byte under a previous factor of at least ``length`` bytes is removed.
+that can repeat are brought together by anchors (see ``repeats``), each group is put in suffix order, its longest
+previous factors are computed, and every byte under one of at least ``length`` bytes is removed.
 """
 
 from __future__ import annotations

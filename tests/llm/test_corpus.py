@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerline.llm import (license_scan, line_quality, passage_dedup, piece_codec, prob_minhash, quality_trees,
+from ledgerline.llm import (license_scan, line_quality, passage_dedup, piece_codec, prob_minhash, quality_trees, repeats,
                             shard_map, suffix_dedup, template_leaks, token_counts)
 from ledgerline.llm.components import connected_components
 
@@ -55,6 +55,23 @@ def test_repeated_strings(docs):
     assert sorted(map(tuple, found), key=str) == earlier(odd_rows(), lambda t: t.encode(), 100, bytes)
 
 
+def test_longest_previous_factors():
+    chance, window = np.random.default_rng(3), 6
+    for letters in (1, 2, 3):
+        bodies = [chance.integers(0, letters, 25) for _ in range(3)]
+        starts = np.concatenate([25 * body + np.arange(20) for body in range(3)])
+        docs, places = np.repeat([4, 2, 2], 20), np.tile(np.arange(20), 3)  # two copies of one document
+        units = np.concatenate(bodies[:2] + bodies[1:2]).astype(np.uint64)
+        text = [tuple(units[at:at + window]) for at in starts]
+
+        def shared(a, b):
+            return next((n for n in range(window) if a[n] != b[n]), window)
+
+        expected = [max((shared(text[i], text[j]) for j in range(60) if (docs[j], places[j]) < (docs[i], places[i])), default=0)
+                    for i in range(60)]
+        assert repeats.previous_factors(units, starts, docs, places, window).tolist() == expected
+
+
 def test_repeated_passages(docs):
     found = sorted(map(tuple, passage_dedup.digest_passages(docs).collect()), key=str)
     assert found == earlier(odd_rows(), WORD.findall, 20, lambda words: " ".join(words).encode())
