@@ -1,10 +1,13 @@
 """Staged event load: raw -> staging -> transformed -> target, with audit and purge.
 
 The job is a function from the old state of its tables to their new state
-(``StagedState``).  ``save_state`` writes every table of a state to a new
-folder and ``load_state`` reads one back, which is also where lineage is
-cut between runs.  Every step is keyed by ``event_id`` and safe to rerun:
-a second run of the same date adds no rows and changes only times.
+(``StagedState``).  ``staged_load`` applies it to the tables stored at a
+path.  Of the transformed and target tables, which grow for ever, it reads
+and rewrites only the event dates that the load touches; all other files
+stay as they are.  Staging holds about a week and is written anew into one
+of two folders in turn.  It is written last, so a run that breaks off can
+be repeated.  Every step is keyed by ``event_id`` and safe to rerun: a
+second run of the same date adds no rows and changes only times.
 
 Steps for a logical date D:
 
@@ -33,6 +36,7 @@ from ledgerline.operators.dedup import desc, dedup_ordered
 from ledgerline.operators.history import upsert
 from ledgerline.operators.maintenance import delete_invalid, mark_processed, retention_purge, step_audit_row
 from ledgerline.session import as_date, run_instant, work_folder
+from ledgerline.sinks.files import write_partitioned
 from ledgerline.sources.files import read_table
 
 PIPELINE_NAME = "staged_event_load"
@@ -54,6 +58,7 @@ TARGET_UPDATES = ["event_type", "event_category", "payload_json", "is_pii", "bat
 REQUIRED = ["event_id", "event_type", "event_timestamp"]
 LATEST_FIRST = [desc("event_timestamp"), desc("raw_payload", nulls_last=True)]
 STAGING_RETENTION_DAYS = 7
+FOLDER = "stored_for"  # a copy of the date that folders are named by; the files keep the column itself
 
 TABLES = {
     "staging": STAGING_SCHEMA,
@@ -82,19 +87,47 @@ class StagedState:
         self.held.clear()
 
 
-def empty_state(spark: SparkSession) -> StagedState:
-    return StagedState(**{name: spark.createDataFrame([], schema) for name, schema in TABLES.items()})
+def create_staged_store(spark: SparkSession, path: str) -> None:
+    """Empty tables at a new place."""
+    for name in TABLES:
+        spark.createDataFrame([], _stored_schema(name)).write.parquet(f"{path}/{name}")
 
 
-def save_state(state: StagedState, path: str) -> None:
-    """Write every table of the state under ``path/<table>``."""
-    for name in TABLES:
-        getattr(state, name).write.mode("overwrite").parquet(f"{path}/{name}")
+def _stored_schema(name: str) -> str:
+    extra = {"transformed": f"{FOLDER} date", "target": f"{FOLDER} date", "quarantine": f"{FOLDER} date",
+             "staging": "generation bigint, slot int"}
+    return f"{TABLES[name]}, {extra[name]}" if name in extra else TABLES[name]
 
 
 def load_state(spark: SparkSession, path: str) -> StagedState:
-    return StagedState(**{name: spark.read.schema(schema).parquet(f"{path}/{name}")
-                          for name, schema in TABLES.items()})
+    """The tables stored at ``path``; of staging the latest generation."""
+    return _stored_state(spark, path)[0]
+
+
+def _stored_state(spark: SparkSession, path: str, dates: list[_dt.date] | None = None) -> tuple[StagedState, int]:
+    """The stored tables and the number of the staging generation; with ``dates``, only their folders of the large ones."""
+    tables = {name: spark.read.schema(_stored_schema(name)).parquet(f"{path}/{name}") for name in TABLES}
+    generation = tables["staging"].agg(F.max("generation")).first()[0] or 0
+    # Only the folder of this generation is read, as the next one replaces the other folder.
+    tables["staging"] = tables["staging"].where(
+        (F.col("slot") == F.lit(generation % 2)) & (F.col("generation") == F.lit(generation)) & F.col("event_id").isNotNull())
+    if dates is not None:
+        for name in ("transformed", "target"):
+            tables[name] = tables[name].where(F.col(FOLDER).isin(dates))
+    columns = {name: [part.split()[0] for part in schema.split(", ")] for name, schema in TABLES.items()}
+    return StagedState(**{name: table.select(*columns[name]) for name, table in tables.items()}), generation
+
+
+def touched_dates(raw: DataFrame, state: StagedState, day: _dt.date) -> list[_dt.date]:
+    """Event dates of the day's rows, and those under which the stored tables already hold their ids."""
+    columns = ["event_id", utc_date("event_timestamp").alias("event_date")]
+    complete = F.col("event_id").isNotNull() & F.col("event_timestamp").isNotNull() & (F.col("event_date") == F.lit(day))
+    arriving = (raw.where(complete & (F.col("is_processed") == F.lit(False))).select(*columns)
+                .unionByName(state.staging.where(complete).select(*columns)))
+    held = state.transformed.select("event_id", "event_date").unionByName(state.target.select("event_id", "event_date"))
+    dates = (arriving.select("event_date")
+             .unionByName(held.join(arriving.select("event_id"), "event_id", "left_semi").select("event_date")).distinct())
+    return [row[0] for row in dates.collect()]  # one value per date
 
 
 def run_staged_load(raw: DataFrame, state: StagedState, logical_date: _dt.date,
@@ -154,24 +187,36 @@ def run_staged_load(raw: DataFrame, state: StagedState, logical_date: _dt.date,
                        quarantine=quarantine, held=[current])
 
 
-def staged_load(spark: SparkSession, raw: DataFrame, state_path: str | None, logical_date: _dt.date,
-                output_path: str, now: _dt.datetime | None = None) -> StagedState:
-    """Run one date from the state saved at ``state_path`` (empty when None) into ``output_path``."""
-    state = empty_state(spark) if state_path is None else load_state(spark, state_path)
-    new_state = run_staged_load(raw, state, logical_date, now)
+def staged_load(raw: DataFrame, path: str, logical_date: _dt.date, now: _dt.datetime | None = None) -> StagedState:
+    """Load one date into the tables stored at ``path`` (see ``create_staged_store``), and return them."""
+    spark, day = raw.sparkSession, as_date(logical_date)
+    whole = load_state(spark, path)
+    old, generation = _stored_state(spark, path, touched_dates(raw, whole, day))
+    old.quarantine = old.quarantine.where(F.col("batch_date") == F.lit(day))
+    old.audit = old.audit.limit(0)  # the new rows are appended
+    new = run_staged_load(raw, old, day, now)
     try:
-        save_state(new_state, output_path)
+        # The two audit rows count the old files too, so they are computed before these are replaced.
+        audit = spark.createDataFrame(new.audit.collect(), AUDIT_SCHEMA)
+        for name, date_column in (("transformed", "event_date"), ("target", "event_date"), ("quarantine", "batch_date")):
+            write_partitioned(getattr(new, name).withColumn(FOLDER, F.col(date_column)), f"{path}/{name}", mode="overwrite",
+                              partition_by=[FOLDER], dynamic_overwrite=True)
+        audit.coalesce(1).write.mode("append").parquet(f"{path}/audit")
+        # A row without an id records the generation even if nothing is staged; real rows always have one.
+        mark = spark.createDataFrame([(None,) * len(new.staging.columns)], STAGING_SCHEMA)
+        (new.staging.unionByName(mark).withColumn("generation", F.lit(generation + 1).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{path}/staging/slot={(generation + 1) % 2}"))
     finally:
-        new_state.release()
-    return load_state(spark, output_path)
+        new.release()
+    return load_state(spark, path)
 
 
 def job_staged_elt_query(spark: SparkSession, root: str, logical_date: _dt.date = _dt.date(2025, 2, 14),
                          now: _dt.datetime | None = None) -> DataFrame:
-    """Load one date from empty tables; the result is the target table."""
-    out = work_folder(spark, "staged_elt")
-    state = staged_load(spark, read_table(spark, root, "raw_events"), None, logical_date, out, now)
-    return state.target
+    """Load one date into new, empty tables; the result is the target table."""
+    store = work_folder(spark, "staged_elt")
+    create_staged_store(spark, store)
+    return staged_load(read_table(spark, root, "raw_events"), store, logical_date, now).target
 
 
 # The target rows of one load from empty tables, in plain SQL, without the run instant.

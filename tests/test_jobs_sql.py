@@ -55,16 +55,17 @@ def test_backfill_keys_match_sql(spark, root):
 
 def test_staged_load_matches_sql_and_rerun_adds_nothing(spark, root, tmp_path):
     raw = spark.read.parquet(f"{root}/raw_events.parquet")
-    first = staged_elt.staged_load(spark, raw, None, dt.date(2025, 2, 14), str(tmp_path / "v1"), NOW)
+    store, day = str(tmp_path / "store"), dt.date(2025, 2, 14)
+    staged_elt.create_staged_store(spark, store)
+    first = staged_elt.staged_load(raw, store, day, NOW)
     assert_same(first.target.drop("loaded_at"), staged_elt.STAGED_TARGET_ROWS_SQL, root)
+    tables = ("staging", "transformed", "target", "quarantine")
+    before = {name: getattr(first, name).count() for name in tables}
+    rows = sorted(spark_rows(first.target.drop("loaded_at")), key=str)
     later = NOW + dt.timedelta(hours=1)
-    second = staged_elt.staged_load(spark, raw, str(tmp_path / "v1"), dt.date(2025, 2, 14), str(tmp_path / "v2"),
-                                    later)
-    for name in ("staging", "transformed", "target", "quarantine"):
-        assert getattr(second, name).count() == getattr(first, name).count(), name
-    assert spark_rows(second.target.drop("loaded_at")) == spark_rows(first.target.drop("loaded_at")) or \
-        sorted(spark_rows(second.target.drop("loaded_at")), key=str) == \
-        sorted(spark_rows(first.target.drop("loaded_at")), key=str)
+    second = staged_elt.staged_load(raw, store, day, later)
+    assert {name: getattr(second, name).count() for name in tables} == before
+    assert sorted(spark_rows(second.target.drop("loaded_at")), key=str) == rows
     assert {r[0] for r in second.target.select("loaded_at").distinct().collect()} == {later.replace(tzinfo=None)}
     steps = sorted(r[0] for r in second.audit.select("step").collect())
     assert steps == ["extract", "extract", "load", "load"]
@@ -135,3 +136,34 @@ def test_archive_rerun_adds_nothing(spark, medium, tmp_path):
     first = risk_jobs.archive_old_rows_query(spark, medium, output=path).count()
     again = risk_jobs.archive_old_rows_query(spark, medium, output=path).count()
     assert first == again > 0
+
+
+def test_staged_load_rewrites_only_touched_dates(spark, tmp_path):
+    # Made-up events: the last day updates an event of the first day's date 1 and leaves date 2 alone.  The day between
+    # has no events and purges all staged ones.
+    def event(id_, day, seen, kind="click", payload="{}"):
+        return id_, kind, "web", dt.datetime(2025, 2, seen, 12), payload, dt.date(2025, 2, day), False, None
+
+    raw = spark.createDataFrame(
+        [event("a", 2, 1), event("b", 2, 2), event("x", 2, 2, payload="{"), event("a", 12, 12, "login"), event("c", 12, 12)],
+        "event_id string, event_type string, source_system string, event_timestamp timestamp, raw_payload string, "
+        "event_date date, is_processed boolean, created_at string")
+    store = tmp_path / "store"
+    staged_elt.create_staged_store(spark, str(store))
+    staged_elt.staged_load(raw, str(store), dt.date(2025, 2, 2), NOW)
+
+    def files(name, day):
+        return {path.name for path in (store / name / f"stored_for=2025-02-{day}").glob("*.parquet")}
+
+    kept, rewritten = files("target", "02"), files("target", "01")
+    assert staged_elt.staged_load(raw, str(store), dt.date(2025, 2, 11), NOW).staging.isEmpty()
+    state = staged_elt.staged_load(raw, str(store), dt.date(2025, 2, 12), NOW)
+    assert kept and files("target", "02") == kept
+    assert rewritten and not files("target", "01") & rewritten
+    rows = state.target.select("event_id", "event_type", F.dayofmonth("event_date"), F.dayofmonth("batch_date")).collect()
+    assert sorted(map(tuple, rows)) == [("a", "login", 1, 12), ("b", "click", 2, 2), ("c", "click", 12, 12)]
+    assert [row.event_id for row in state.quarantine.collect()] == ["x"]
+    assert sorted(row.event_id for row in state.staging.collect()) == ["a", "c"]
+    counts = state.audit.select("step", F.dayofmonth("batch_date"), "record_count").collect()
+    assert sorted(map(tuple, counts)) == [("extract", 2, 3), ("extract", 11, 0), ("extract", 12, 2),
+                                          ("load", 2, 2), ("load", 11, 0), ("load", 12, 2)]

@@ -37,6 +37,23 @@ def test_step_runner_rules(spark, odd, tmp_path):
         SR.run_steps(spark, [SR.Step(1, "FILTER", {"condition": "true"})])
 
 
+def test_filters_reach_the_scan_below_the_step_counters(spark, small, tmp_path, capsys):
+    steps = [SR.Step(1, "SOURCE", {"root": small, "table": "payments"}),
+             SR.Step(2, "EXPRESSION", {"rules": ["customer_id AS customer", "channel", "transaction_id"]}),
+             SR.Step(3, "FILTER", {"condition": "customer > 5"}),
+             SR.Step(4, "FILTER", {"condition": "channel = 'POS'"}),
+             SR.Step(5, "TARGET", {"targets": [Target("parquet", str(tmp_path / "out"), mode="overwrite")]})]
+    current, reports, _ = SR.run_steps(spark, steps, sample_tags=["customer"], sample_rows=2)
+    payments = spark.read.parquet(f"{small}/payments.parquet")
+    after = payments.where("customer_id > 5")
+    assert [r.rows for r in reports] == [payments.count(), payments.count(), after.count(),
+                                         *[after.where("channel = 'POS'").count()] * 2]
+    assert reports[4].sample == reports[3].sample
+    current.explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "GreaterThan(customer_id,5)" in pushed and "EqualTo(channel,POS)" in pushed
+
+
 def test_validate_records_matches_sql(spark, odd, medium):
     for root in (odd, medium):
         out = activity.validate_records_query(spark, root).select("file_name", "line_no", "is_valid")
