@@ -1,7 +1,8 @@
 """What a customer spent just before each payment, and whether the merchant is new to them, as input for risk scoring.
 
 One customer may make a large part of all payments, so no task holds a customer's whole history.  Counts and sums look
-back one day at most: the windows run within one customer and day, to which the payments of the day before are added.
+back one day at most: running totals within one customer and day, to which the payments of the day before are added, take
+the same few steps for each payment, however many fall within an hour.
 What may lie further back comes from two small summaries: the last payment of each customer and day, and the first one
 of each customer and merchant.
 """
@@ -27,18 +28,34 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
     rows = payments.select("transaction_id", "customer_id", "merchant_id", "currency", "transaction_amount",
                            "transaction_date", F.unix_micros("transaction_date").alias("at"))
     day = utc_date("transaction_date")
-    # Every payment stands in its own day, and once more, as history, in the next one.
-    spread = rows.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
-        "day", F.when(F.col("own"), day).otherwise(F.date_add(day, 1)))
-
-    by_day = Window.partitionBy("customer_id", "day").orderBy("at")
-    by_currency = Window.partitionBy("customer_id", "day", "currency").orderBy("at")
-    counted = spread.select(
-        "*", F.count(F.lit(1)).over(by_day.rangeBetween(-HOUR, -1)).alias("prior_count_1h"),
-        F.count(F.lit(1)).over(by_day.rangeBetween(-DAY, -1)).alias("prior_count_24h"),
-        F.max("transaction_date").over(by_day.rangeBetween(Window.unboundedPreceding, -1)).alias("recent"))
+    next_day = F.date_add(day, 1)
+    hour_ends = utc_date(F.expr("transaction_date + INTERVAL 1 HOUR"))
+    amount = F.col("transaction_amount")
+
+    def change(on, at, hour_count, day_count, value, own=False):
+        return F.struct(on.alias("day"), at.alias("at"), hour_count.alias("in_hour"), day_count.alias("in_day"),
+                        value.alias("value"), F.lit(own).alias("own"))
+
+    # A payment adds to the counts after it, and is taken off again an hour and a day later.  Every day starts with the
+    # payments of the day before, so running totals within the day are enough.
+    none, one, nothing = F.lit(0), F.lit(1), F.lit(None).cast(payments.schema["transaction_amount"].dataType)
+    changes = rows.withColumn("change", F.explode(F.array(
+        change(day, F.col("at"), one, one, amount, own=True),
+        change(next_day, F.col("at"), F.when(hour_ends == next_day, 1).otherwise(0), one, amount),
+        change(hour_ends, F.col("at") + HOUR, -one, none, nothing),
+        change(next_day, F.col("at") + DAY, none, -one, -amount)))).select(
+            "customer_id", "currency", "transaction_date", "change.*",
+            *[F.when(F.col("change.own"), F.col(name)).alias(name) for name in ("transaction_id", "merchant_id")])
+
+    earlier = (Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("customer_id", "day").orderBy("at").rangeBetween(*earlier)
+    by_currency = Window.partitionBy("customer_id", "day", "currency").orderBy("at").rangeBetween(*earlier)
+    counted = changes.select(
+        "*", F.coalesce(F.sum("in_hour").over(by_day), F.lit(0)).alias("prior_count_1h"),
+        F.coalesce(F.sum("in_day").over(by_day), F.lit(0)).alias("prior_count_24h"),
+        F.max("transaction_date").over(by_day).alias("recent"))
     counted = counted.withColumn("prior_amount_24h", F.coalesce(
-        F.sum("transaction_amount").over(by_currency.rangeBetween(-DAY, -1)), F.lit(0)).cast("decimal(25,2)")).where("own")
+        F.sum("value").over(by_currency), F.lit(0)).cast("decimal(25,2)")).where("own")
 
     days = (rows.groupBy("customer_id", day.alias("day")).agg(F.max("transaction_date").alias("last_of_day"))
             .select("customer_id", "day", F.lag("last_of_day").over(

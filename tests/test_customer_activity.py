@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import payment_velocity, run_monitor, user_sessions
 from oracle import assert_same
@@ -37,6 +39,23 @@ def test_velocity_spans_include_both_ends(spark):
     assert found[7] == (2, 3, 10, noon - tick, True)
 
 
+def test_velocity_takes_no_longer_for_crowded_hours(spark, capsys):
+    # Made-up payments: one customer pays every second around midnight.
+    start = dt.datetime(2025, 2, 3, 21)
+    payments = spark.range(20_000).select(
+        F.col("id").alias("transaction_id"), F.lit(1).cast("long").alias("customer_id"), F.lit(7).alias("merchant_id"),
+        F.lit("EUR").alias("currency"), F.lit(2).cast("decimal(15,2)").alias("transaction_amount"),
+        F.timestamp_seconds(F.unix_timestamp(F.lit(start)) + F.col("id")).alias("transaction_date"))
+    found = payment_velocity.payment_velocity(payments)
+    for row in found.where("transaction_id % 1999 = 0").collect():
+        assert row.prior_count_1h == min(row.transaction_id, 3600)
+        assert row.prior_count_24h == row.transaction_id and row.prior_amount_24h == 2 * row.transaction_id
+    # A frame with a moving start is summed up anew for each row.
+    found.explain()
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", capsys.readouterr().out)
+    assert frames and not [start for start in frames if start[1:].rstrip("L").isdigit()]
+
+
 def test_sessions_against_a_walk_through_each_user(spark):
     # Made-up events, some exactly the gap apart, many around midnight.
     chance, gap = random.Random(2), dt.timedelta(minutes=30)
