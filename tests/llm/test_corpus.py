@@ -155,6 +155,22 @@ def test_links_lost_among_edited_copies_of_one_page(spark):
     assert len(near) > 50 and linked >= 0.97 * len(near)
 
 
+def test_text_at_the_edge_of_a_class_is_linked_through_a_less_popular_text(spark):
+    # Made-up page and copies: the last one is alike only to the unchanged page, which few buckets hold.
+    def copy(name, places):
+        return " ".join(f"{name}{at}" if at in places else f"word{at}" for at in range(400))
+
+    texts = [copy("", ()), copy("head", range(250, 331, 20)), *[copy(f"copy{i}x", (345 + 5 * i,)) for i in range(10)],
+             copy("edge", range(10, 221, 30))]
+    sets = [set(zip(*[text.split()[i:] for i in range(5)])) for text in texts]
+    alike = [len(sets[-1] & other) / len(sets[-1] | other) for other in sets[:-1]]
+    assert alike[0] > prob_minhash.SIMILAR > max(alike[1:])
+    nodes = [(i, [1] if i in (0, 12) else [1, 2, 3, 4] if i == 1 else [1, 2, 3], bytearray(100)) for i in range(13)]
+    found = prob_minhash._linked(spark.createDataFrame(nodes, "node long, bands array<long>, sketch binary"),
+                                 spark.createDataFrame(list(enumerate(texts)), "node long, text string"))
+    assert {row.node: row.root for row in found.collect()} == dict.fromkeys(range(13), 0)
+
+
 def test_near_copies_among_pages_of_one_template(spark):
     # Made-up pages: alike to 0.79 by a shared template, and to 0.81 within each pair.
     def words(name, count):
