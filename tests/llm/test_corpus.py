@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions and the libraries, on small rows made up for these tests."""
 
+import glob
 import hashlib
 import os
 import random
@@ -7,11 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import (license_scan, line_quality, passage_dedup, piece_codec, prob_minhash, quality_trees, repeats,
                             shard_map, suffix_dedup, template_leaks, token_counts)
 from ledgerline.llm.components import connected_components
+from ledgerline.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST = (1 << 63) - 1
@@ -171,6 +174,41 @@ def test_text_at_the_edge_of_a_class_is_linked_through_a_less_popular_text(spark
     assert {row.node: row.root for row in found.collect()} == dict.fromkeys(range(13), 0)
 
 
+def test_texts_at_the_edge_of_a_class_move_once(spark):
+    # Made-up page: 40 copies with one word changed, and 30 texts that are alike to them, but not enough.
+    def copy(name, places):
+        return " ".join(f"{name}{at}" if at in places else f"word{at}" for at in range(400))
+
+    texts = [*[copy(f"copy{i}x", (9 * i + 5,)) for i in range(40)],
+             *[copy(f"edge{i}x", range(i % 10, 400, 20)) for i in range(30)]]
+    nodes = [(i, [1, 2] if i < 40 else [2], bytearray(100)) for i in range(70)]
+    before = set(glob.glob(f"{checkpoint_root(spark)}/further-pairs-*"))
+    found = prob_minhash._linked(spark.createDataFrame(nodes, "node long, bands array<long>, sketch binary"),
+                                 spark.createDataFrame(list(enumerate(texts)), "node long, text string"))
+    assert {row.node: row.root for row in found.collect()} == dict.fromkeys(range(40), 0)
+    pairs, = set(glob.glob(f"{checkpoint_root(spark)}/further-pairs-*")) - before
+    assert spark.read.parquet(pairs).count() < 10 * len(texts)
+
+
+def test_texts_are_linked_to_a_centre_by_the_exact_similarity():
+    # Made-up words; shingles occur up to three times.
+    chance = random.Random(4)
+    base = [f"word{chance.randint(0, 60)}" for _ in range(90)] + ["again"] * 7
+    texts = []
+    for _ in range(60):
+        words = list(base)
+        for at in chance.sample(range(90), chance.randint(0, 5)):
+            words[at] = f"edit{chance.randint(0, 9)}"
+        texts.append(" ".join(words))
+    counts = prob_minhash._shingle_counts(pa.array(texts))
+    sides = [pa.table({"node": list(part), "text": [texts[i] for i in part]}) for part in (range(50), range(50, 60))]
+    expected = {i: next((j for j in range(50, 60) if prob_minhash.probability_jaccard(counts[i], counts[j])
+                         >= prob_minhash.SIMILAR), None) for i in range(50)}
+    links = prob_minhash._meet_centres(*sides).to_pydict()
+    assert dict(zip(links["a"], links["b"])) == {i: j for i, j in expected.items() if j is not None}
+    assert 5 < len(links["a"]) < 50
+
+
 def test_near_copies_among_pages_of_one_template(spark):
     # Made-up pages: alike to 0.79 by a shared template, and to 0.81 within each pair.
     def words(name, count):
