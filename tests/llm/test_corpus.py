@@ -10,9 +10,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import (license_scan, line_quality, passage_dedup, piece_codec, prob_minhash, quality_trees, repeats,
                             shard_map, suffix_dedup, template_leaks, token_counts)
+from ledgerline.llm.common import stored
 from ledgerline.llm.components import connected_components
 from ledgerline.session import checkpoint_root
 
@@ -209,6 +211,16 @@ def test_texts_are_linked_to_a_centre_by_the_exact_similarity():
     assert 5 < len(links["a"]) < 50
 
 
+def test_stored_results_pass_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 5000, 1, 1).select(F.repeat(F.lit("some text "), 400).alias("text"))
+    found = [row.size for row in stored(texts.mapInArrow(sizes, "size long"), "batch-sizes").collect()]
+    assert sum(found) > 20e6 and max(found) < 6e6
+
+
 def test_near_copies_among_pages_of_one_template(spark):
     # Made-up pages: alike to 0.79 by a shared template, and to 0.81 within each pair.
     def words(name, count):
