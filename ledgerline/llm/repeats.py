@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import NO_ID, ordered_id, pack, stored, text_blocks, unpack
+from ledgerline.llm.common import BLOCK_BYTES, NO_ID, ordered_id, pack, stored, text_blocks, text_bytes, unpack
 from ledgerline.llm.fixed_blocks import block_hits, block_keys, hit_windows
 from ledgerline.llm.hashing import scramble, sliding, sliding_minimum
 
@@ -31,6 +31,12 @@ ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("doc", "<i8"), ("versi
 LOW = np.uint64(0xFFFF)
 NO_ANCHOR = np.uint64(0xFFFFFFFFFFFFFFFF)
 
+# UTF-8 bytes of text in which stretches are sought at a time: a byte takes up to 80 bytes of memory there.
+SOUGHT_BYTES = BLOCK_BYTES // 4
+
+# Entries that are packed for the shuffle together; fewer would make many small rows.
+PACKED = 1 << 16
+
 # How many bytes of stretches are compared at once; a group with one anchor stays together.
 COMPARED_BYTES = 4 << 20
 
@@ -75,6 +81,36 @@ def anchored_stretches(values: np.ndarray, offsets: np.ndarray, docs: np.ndarray
     return found
 
 
+def find_stretches(batches: Iterable[pa.RecordBatch], units: Units, window: int, size: int, buckets: int,
+                   fine: int = 0) -> Iterator[pa.RecordBatch]:
+    """The entries of all stretches, packed by the bucket of their anchor.
+
+    Text is searched in small blocks, but the entries of several blocks are packed together.  With ``fine``, the number
+    of buckets of the index of fixed blocks, only hits in it can be anchors.
+    """
+    def packed() -> pa.RecordBatch:
+        found = np.concatenate(held)
+        return pack(found, (found["anchor"] % np.uint64(buckets)).astype(np.int32))
+
+    held: list[np.ndarray] = []
+    for block in text_blocks(batches, limit=SOUGHT_BYTES):
+        values, offsets = units(block.column("text"))
+        allowed = hit_windows(block_keys(values, size, fine), block.column("hits")) if fine else None
+        held.append(anchored_stretches(values, offsets, block.column("doc").to_numpy(), block.column("version").to_numpy(),
+                                       window, size, allowed))
+        del values, allowed
+        if sum(map(len, held)) >= PACKED:
+            yield packed()
+            held = []
+    if held:
+        yield packed()
+
+
+def unpacked_stretches(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    parts = [unpack(data, ENTRY) for batch in batches for data in batch.column("entries").to_pylist()]
+    return np.concatenate(parts or [np.zeros(0, ENTRY)])
+
+
 def judge_stretches(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Entries that occur earlier as a whole, and first entries that share their anchor with other stretches."""
     if not len(found):
@@ -83,21 +119,30 @@ def judge_stretches(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     anchor = np.r_[True, found["anchor"][1:] != found["anchor"][:-1]]
     stretch = anchor | np.r_[True, found["stretch"][1:] != found["stretch"][:-1]]
     first = np.flatnonzero(stretch)[np.cumsum(stretch) - 1]
-    place = found[["doc", "version", "start"]]
-    earlier = place != place[first]
+    earlier = np.zeros(len(found), bool)
+    for name in ("doc", "version", "start"):
+        earlier |= found[name] != found[name][first]
     shared = np.add.reduceat(stretch, np.flatnonzero(anchor))[np.cumsum(anchor) - 1] > 1
     return found[earlier], found[~earlier & shared]
 
 
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """The place of each value among the distinct ones, in half the memory of the values."""
+    order = np.argsort(values)
+    ordered = values[order]
+    ranks = np.empty(len(values), np.uint32)
+    ranks[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]][:len(values)], dtype=np.uint32)
+    return ranks
+
+
 def prefix_ranks(units: np.ndarray, window: int) -> list[tuple[int, np.ndarray]]:
     """For prefixes of 1, 2, 4, ... units, at most ``window``: the rank of each position's prefix among all of them."""
-    ranks, size = [(1, np.unique(units, return_inverse=True)[1].astype(np.uint64))], 1
+    ranks, size = [(1, dense_ranks(units))], 1
     while size * 2 <= window:
-        ahead = np.zeros(len(units), np.uint64)
-        ahead[:-size] = ranks[-1][1][size:]
-        pair = (ranks[-1][1] << np.uint64(32)) | ahead
+        pair = ranks[-1][1].astype(np.uint64) << np.uint64(32)
+        pair[:-size] |= ranks[-1][1][size:]
         size *= 2
-        ranks.append((size, np.unique(pair, return_inverse=True)[1].astype(np.uint64)))
+        ranks.append((size, dense_ranks(pair)))
     return ranks
 
 
@@ -202,17 +247,10 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
     docs = docs.select(ordered_id().alias("doc"), F.xxhash64(text).alias("version"), text.alias("text"), *rest)
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            values, offsets = units(block.column("text"))
-            allowed = hit_windows(block_keys(values, size, fine), block.column("hits")) if indexed else None
-            found = anchored_stretches(values, offsets, block.column("doc").to_numpy(),
-                                       block.column("version").to_numpy(), window, size, allowed)
-            bucket = (found["anchor"] % np.uint64(buckets)).astype(np.int32)
-            yield pack(found, bucket)
+        return find_stretches(batches, units, window, size, buckets, fine if indexed else 0)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [unpack(data, ENTRY) for batch in batches for data in batch.column("entries").to_pylist()]
-        for whole, found in zip((True, False), judge_stretches(np.concatenate(parts or [np.zeros(0, ENTRY)]))):
+        for whole, found in zip((True, False), judge_stretches(unpacked_stretches(batches))):
             for part in np.split(found, range(100_000, len(found), 100_000)):
                 yield pa.record_batch([
                     pa.array(part["doc"]), pa.array(part["version"]), pa.array(part["start"].astype(np.int32)),
@@ -234,7 +272,7 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
              .agg(F.collect_list(F.struct("start", "length", "anchor")).alias("asked")))
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=SOUGHT_BYTES):
             block = block.filter(pa.compute.is_valid(block.column("asked")))
             if not block.num_rows:
                 continue
@@ -251,7 +289,7 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, size: int,
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
-            units = np.frombuffer(b"".join(table.column("body").to_pylist()), values_type)
+            units = text_bytes(table.column("body").chunk(0))[0].view(values_type)
             docs, versions, start, length = (table.column(name).to_numpy() for name in ("doc", "version", "start", "length"))
             number = numbered(docs, versions)
             row = np.zeros(number.max() + 1, np.int64)
@@ -294,10 +332,17 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
                 cut = int(np.searchsorted(anchor, anchor[min(grown, batch.num_rows - 1)]))
                 cut = cut or int(np.searchsorted(anchor, anchor[0], side="right"))
             held.append(batch.slice(0, cut))
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, batch = [], batch.slice(cut)
+            batch = batch.slice(cut)
+            yield _taken(held)
     if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+        yield _taken(held)
+
+
+def _taken(held: list[pa.RecordBatch]) -> pa.Table:
+    """The batches as one table; the list is emptied, so that they are not kept beside it."""
+    table = pa.Table.from_batches(held).combine_chunks()
+    held.clear()
+    return table
 
 
 def covered(starts: np.ndarray, lengths: np.ndarray, window: int, total: int) -> np.ndarray:

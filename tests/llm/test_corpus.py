@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -77,6 +78,37 @@ def test_longest_previous_factors():
         assert repeats.previous_factors(units, starts, docs, places, window).tolist() == expected
 
 
+def test_search_for_repeated_strings_needs_little_memory():
+    chance = np.random.default_rng(3)
+    texts = [bytes(chance.integers(97, 123, 4000, dtype=np.uint8)).decode() for _ in range(1500)]
+    ids = np.arange(len(texts))
+    batch = pa.record_batch([pa.array(ids), pa.array(ids), pa.array(texts)], names=["doc", "version", "text"])
+    tracemalloc.start()
+    try:
+        packed = list(repeats.find_stretches([batch], suffix_dedup._byte_units, 100, 32, 8))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found = repeats.unpacked_stretches(packed)
+    windows = np.bincount(found["doc"], found["length"], len(texts))
+    assert (windows == 4000 - 99).all()  # every window belongs to one stretch
+    assert peak < 70e6
+    assert sum(part.num_rows for part in packed) <= 8 * (len(found) // repeats.PACKED + 1)
+
+
+def test_comparing_a_large_group_needs_little_memory():
+    units = np.random.default_rng(4).integers(0, 50, 1_000_000).astype(np.uint64)
+    tracemalloc.start()
+    try:
+        ranks = repeats.prefix_ranks(units, 100)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [size for size, _ in ranks] == [1, 2, 4, 8, 16, 32, 64]
+    assert (ranks[1][1] == np.unique(units * np.uint64(50) + np.r_[units[1:], 0].astype(np.uint64), return_inverse=True)[1]).all()
+    assert peak < 8 * units.nbytes
+
+
 def test_repeated_passages(docs):
     found = sorted(map(tuple, passage_dedup.digest_passages(docs).collect()), key=str)
     assert found == earlier(odd_rows(), WORD.findall, 20, lambda words: " ".join(words).encode())
