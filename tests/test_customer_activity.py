@@ -39,6 +39,40 @@ def test_velocity_spans_include_both_ends(spark):
     assert found[7] == (2, 3, 10, noon - tick, True)
 
 
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_velocity_of_busy_customers_matches_sql(spark, tables, request):
+    root = request.getfixturevalue(tables)
+    payments = spark.read.parquet(f"{root}/payments.parquet")
+    for busy in (0, 20):  # all customers, and some of them
+        assert_same(payment_velocity.payment_velocity(payments, busy), payment_velocity.PAYMENT_VELOCITY_SQL, root)
+
+
+@pytest.mark.parametrize("busy", [0, 3, 10])
+def test_velocity_of_odd_payments(spark, busy):
+    # Made-up payments: some without customer, time, merchant, currency or amount, and one that comes twice.
+    noon, hour = dt.datetime(2025, 2, 3, 12), dt.timedelta(hours=1)
+    rows = [(1, 1, noon, 7, "EUR", 5), (1, 1, noon, 7, "EUR", 5), (2, 1, noon + hour, None, None, None),
+            (3, 1, noon + 2 * hour, 7, None, 3), (4, 1, noon + 3 * hour, 8, None, 1), (5, None, noon, 7, "EUR", 5),
+            (6, 1, None, 9, "EUR", 5), (None, 1, noon + 90 * hour, 9, "EUR", 2)]
+    payments = spark.createDataFrame(
+        [(*row[:5], row[5] and Decimal(row[5])) for row in rows],
+        "transaction_id long, customer_id long, transaction_date timestamp, merchant_id long, currency string, "
+        "transaction_amount decimal(15,2)")
+    found = payment_velocity.payment_velocity(payments, busy).orderBy("transaction_date").collect()
+    assert [tuple(row) for row in found] == [
+        (1, 1, noon, 0, 0, 0, None, True), (1, 1, noon, 0, 0, 0, None, True),
+        (2, 1, noon + hour, 2, 2, 0, noon, None), (3, 1, noon + 2 * hour, 1, 3, 0, noon + hour, False),
+        (4, 1, noon + 3 * hour, 1, 4, 3, noon + 2 * hour, True), (None, 1, noon + 90 * hour, 0, 0, 0, noon + 3 * hour, True)]
+    assert payment_velocity.payment_velocity(payments.limit(0), busy).count() == 0
+
+
+def test_velocity_moves_each_payment_once(spark, medium, capsys):
+    payment_velocity.payment_velocity_query(spark, medium).explain()
+    whole = capsys.readouterr().out.split("LeftAnti")[0]  # the customers that are not busy
+    assert whole.count("Exchange hashpartitioning") == 1
+    assert "explode" in whole[:whole.index("Exchange hashpartitioning")]  # that is, after the move
+
+
 def test_velocity_takes_no_longer_for_crowded_hours(spark, capsys):
     # Made-up payments: one customer pays every second around midnight.
     start = dt.datetime(2025, 2, 3, 21)
