op4_template_leaks: leave texts where they are while leaks are searched

Symptom: The search for benchmark items shuffled 567 MB for 0.51 GB of documents, although few of them match.
Evidence: 565 MB of it were the texts of all documents, moved to a join with the few that had matched, to compare their own words.
Fix: A match now takes the eight words of its window along, and only if the window has placeholders or too few telling words. Texts are no longer joined. A benchmark of over a million windows is not broadcast, as before; it still fetches the texts of matching documents.
Effect: at 0.6 GB of input CPU 523 -> 572 s, shuffle 0.69 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.61 GB, longest task 37 -> 46 s, peak JVM execution memory of a task 34 -> 1 MB; at 6 GB of input CPU 3626 -> 3624 s, shuffle 6.87 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 6.05 GB, longest task 81 -> 86 s, peak JVM execution memory of a task 38 -> 1 MB; with hot keys, at 0.6 GB of input CPU 268 -> 287 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 34 -> 1 MB.

@@ -58,6 +58,8 @@ def template_windows(words: str, width: int = WINDOW) -> Column:
 def _item_windows(items: DataFrame) -> DataFrame:
     """Windows of the benchmark; ``vague`` ones have too few literal words to be telling by themselves.
 
+    ``open`` windows are vague or have placeholders, so what a document has in their place matters.
+
     An item of up to eight words is one window.  Its first word looks like a name where the item does not begin a
     sentence, so it is indexed in that form too.
     """
@@ -67,11 +69,13 @@ def _item_windows(items: DataFrame) -> DataFrame:
     inner = (items.where(f"size(template) <= {WINDOW}").withColumn("named", named).where("named != template[0]")
              .select("item_id", F.lit(0).alias("item_place"),
                      F.expr("xxhash64(concat(array(named), slice(template, 2, size(template) - 1)))").alias("window"),
-                     F.lit(True).alias("vague")))
+                     F.lit(True).alias("vague"), F.lit(True).alias("open")))
     return (items.select("item_id", "template", F.expr(f"explode(sequence(0, size(template) - {width}))").alias("item_place"))
             .withColumn("words", F.expr(f"slice(template, item_place + 1, {width})"))
+            .withColumn("literal", F.expr(f"size(filter(words, w -> w NOT IN ({slots})))"))
             .select("item_id", "item_place", F.expr("xxhash64(words)").alias("window"),
-                    F.expr(f"size(filter(words, w -> w NOT IN ({slots}))) < {TELLING}").alias("vague"))
+                    F.expr(f"literal < {TELLING}").alias("vague"),
+                    F.expr(f"literal < greatest({TELLING}, size(words))").alias("open"))
             .union(inner))
 
 
@@ -98,41 +102,56 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .where("item_raw[0] != ''"))
     items = stored(items, "benchmark-templates")
     windows = stored(_item_windows(items), "benchmark-windows")
-    if windows.count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
     short = items.where(f"size(template) < {WINDOW}").select(F.size("template")).distinct().collect()
-    widths = [WINDOW, *sorted(row[0] for row in short)]
     texts = docs.select(ordered_id().alias("doc"), _version().alias("version"), "text")
-    places = (texts.select("doc", "version", template_words(F.col("text")).alias("template"))
-              .select("doc", "version", F.explode(F.array(*[template_windows("template", n) for n in widths])).alias("windows"))
-              .select("doc", "version", F.posexplode("windows").alias("place", "window")))
-    matches = (places.join(windows, "window")
-               .groupBy("doc", "version", "item_id", "vague", F.expr("place - item_place").alias("shift"))
-               .agg(F.collect_set("item_place").alias("places")))
-    # Few documents match, so their texts are fetched only now, and split to words after the join.
-    matches = stored(matches, "template-matches")
-    found = texts.join(matches.select("doc", "version").distinct().hint("shuffle_hash"), ["doc", "version"], "left_semi")
-    aligned = (stored(found, "matched-texts").select("doc", "version", raw_words(F.col("text")).alias("raw"))
-               .join(matches, ["doc", "version"]).join(items, "item_id")
+    aligned = (_matches(texts, windows, [WINDOW, *sorted(row[0] for row in short)]).join(items, "item_id")
                .withColumn("width", F.least(F.lit(WINDOW), F.size("item_raw"))))
     # Counts the words of a vague window that are unchanged, or whose value and replacement both stand before in it.
-    known = """size(filter(sequence(p, p + width - 1), i -> lower(item_raw[i]) = lower(raw[i + shift]) OR exists(
-        sequence(p, i), j -> j < i AND item_raw[j] = item_raw[i] AND raw[j + shift] = raw[i + shift])))"""
+    known = """size(filter(sequence(0, width - 1), i -> lower(item_raw[p.place + i]) = lower(p.words[i]) OR exists(
+        sequence(0, i), j -> j < i AND item_raw[p.place + j] = item_raw[p.place + i] AND p.words[j] = p.words[i])))"""
+    words = "transform(sequence(0, width - 1), i -> struct(p.place + i AS place, p.words[i] AS now))"
     aligned = (aligned.withColumn("places", F.expr(f"filter(places, p -> NOT vague OR {known} >= least({TELLING}, width))"))
                .where("size(places) > 0")
-               .select("doc", "version", "item_id", "item_raw", "template", "raw", "shift",
-                       F.expr("array_distinct(flatten(transform(places, p -> sequence(p, p + width - 1))))").alias("at")))
-    slots = f"template[p] IN ('{NAME_SLOT}', '{NUMBER_SLOT}', '{UNIT_SLOT}')"
-    pairs = f"array_distinct(transform(filter(at, p -> {slots}), p -> struct(item_raw[p] AS was, raw[p + shift] AS now)))"
+               .select("doc", "version", "item_id", "item_raw", "template",
+                       F.expr(f"array_distinct(flatten(transform(places, p -> {words})))").alias("at")))
+    slots = f"template[w.place] IN ('{NAME_SLOT}', '{NUMBER_SLOT}', '{UNIT_SLOT}')"
+    pairs = f"array_distinct(transform(filter(at, w -> {slots}), w -> struct(item_raw[w.place] AS was, w.now AS now)))"
     return (aligned.withColumn("slots", F.expr(pairs))
             .where("size(slots) = size(array_distinct(slots.was))")
             .groupBy("doc", "version", "item_id").agg(
-                F.size(F.array_distinct(F.flatten(F.collect_list("at")))).cast("long").alias("matched_words"),
+                F.size(F.array_distinct(F.flatten(F.collect_list("at.place")))).cast("long").alias("matched_words"),
                 F.max(F.size("item_raw")).cast("long").alias("item_words"),
                 F.max(F.expr("size(filter(slots, s -> s.was != s.now))")).cast("long").alias("changed_slots"))
             .where(f"matched_words >= least({LEAKED_WORDS}, item_words / 2)"))
 
 
+def _matches(texts: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
+    """The item windows in each text, by item and by ``shift`` from the item's words to the text's.
+
+    ``places`` has the place of each window in the item, and the text's own words there if the window is open.
+    """
+    places = (texts.select("doc", "version", raw_words(F.col("text")).alias("raw"),
+                           template_words(F.col("text")).alias("template"))
+              .select("doc", "version", "raw",
+                      F.explode(F.array(*[template_windows("template", n) for n in widths])).alias("windows"))
+              .select("doc", "version", "raw", F.posexplode("windows").alias("place", "window")))
+    group = ["doc", "version", "item_id", "vague", "shift"]
+    if windows.count() <= BROADCAST_WINDOWS:
+        # The texts stay where they are, and only matches move, with their words.
+        found = places.join(F.broadcast(windows), "window").select(
+            *group[:4], F.expr("place - item_place").alias("shift"), F.col("item_place").alias("place"),
+            F.expr(f"IF(open, slice(raw, place + 1, {WINDOW}), NULL)").alias("words"))
+        return stored(found.groupBy(*group).agg(F.collect_set(F.struct("place", "words")).alias("places")), "template-matches")
+
+    # Every window of the texts moves, so they go without words.  Few documents match, and their texts are fetched then.
+    found = places.drop("raw").join(windows, "window").withColumn("shift", F.expr("place - item_place"))
+    found = stored(found.groupBy(*group).agg(F.collect_set("item_place").alias("places")), "template-matches")
+    matched = texts.join(found.select("doc", "version").distinct().hint("shuffle_hash"), ["doc", "version"], "left_semi")
+    words = f"transform(places, p -> struct(p AS place, slice(raw, p + shift + 1, {WINDOW}) AS words))"
+    return (stored(matched, "matched-texts").select("doc", "version", raw_words(F.col("text")).alias("raw"))
+            .join(found, ["doc", "version"]).select(*group, F.expr(words).alias("places")))
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
     leaked = _leaks(docs, benchmark).select("doc", "version").distinct()

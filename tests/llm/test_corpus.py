@@ -343,6 +343,24 @@ def test_rows_without_id_leak_by_their_own_text(spark):
     assert {row.text for row in template_leaks.without_leaks(docs, bench).collect()} == set(texts[1:])
 
 
+def test_leaks_are_found_without_moving_the_texts(spark, monkeypatch):
+    # Made-up items and documents: exact and changed copies, inconsistent changes, repeated and empty rows.
+    items = ["Tom has 5 apples and gives 3 apples to his sister Anna, how many apples of the 5 has Tom left?",
+             "Which of the old wooden bridges over the quiet northern river was closed after the flood?",
+             "What is the capital of France?", "Order Anna, Boris, Clara, David, Emil, Frida, Georg and Hanna by age."]
+    changed = items[0].replace("5", "9").replace("Anna", "Olga")
+    texts = [*items, f"Well. {changed} {items[1]}", changed.replace("the 9", "the 8"), f"So {items[2]} {items[3]}", None, "",
+             items[3].replace("Anna", "Zoe")]
+    docs = spark.createDataFrame([(i % 7 or None, text) for i, text in enumerate(texts + texts[:5])], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (0, items[0]), (8, ""), (9, None)], "item_id long, text string")
+    names, stored = [], template_leaks.stored
+    monkeypatch.setattr(template_leaks, "stored", lambda df, name: names.append(name) or stored(df, name))
+    found = sorted(map(str, template_leaks.find_leaks(docs, bench).collect()))
+    assert "matched-texts" not in names and len(found) > 8
+    monkeypatch.setattr(template_leaks, "BROADCAST_WINDOWS", 0)  # as for a very large benchmark
+    assert sorted(map(str, template_leaks.find_leaks(docs, bench).collect())) == found
+
+
 def test_licences_are_inherited(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "text"), ("z.txt", None), (None, "x"),
